@@ -33,44 +33,50 @@ def keyed_split(
     return df.withColumn(flag, keyed_split_flag(keys, share, seed))
 
 
-def with_dense_position(
+def seeded_positions(
     df: DataFrame,
-    order: Sequence[str | Column],
+    keys: Sequence[str],
+    seed: int = 1,
     name: str = "position",
-    num_partitions: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """Adds ``name``: 0 to n-1 following ``order`` (which must be a total order).
-
-    A distributed ``zipWithIndex``: rows are range-partitioned by the order (one
-    shuffle), sorted inside each partition, numbered there by
-    ``monotonically_increasing_id`` (partition index in the high bits, row index in the
-    low 33 bits) and shifted by the row counts of the partitions before them.  Only one
-    row per partition (its count) is combined on a single task.
+    """Adds ``name``: 0 to n-1 in the order of ``xxhash64(keys, seed)`` (ties by the keys).
+
+    ``keys`` must identify rows.  A distributed ``zipWithIndex`` in which every step is a
+    function of the data: each row's bucket is a monotone function of its hash, rows are
+    numbered inside their bucket, and each bucket is shifted by the row counts of the
+    buckets before it.  Because nothing depends on sampling or on partition numbers,
+    recomputing any part (after a lost executor, say) gives the same positions.  Hash
+    buckets are balanced whatever the key distribution; only one row per bucket is
+    combined on a single task.
     """
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    n = num_partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-    numbered = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    n_buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    h = F.xxhash64(*[F.col(k) for k in keys], F.lit(seed))
+    # Maps the signed 64-bit hash monotonically onto 0 .. n_buckets-1.
+    bucket = F.least(
+        F.floor((h.cast("double") / F.lit(2.0**64) + F.lit(0.5)) * F.lit(n_buckets)).cast("int"),
+        F.lit(n_buckets - 1),
+    )
+    hashed = df.withColumn("_h", h).withColumn("_bucket", bucket)
+    order = [F.col("_h")] + [F.col(k) for k in keys]
+    numbered = hashed.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)) - 1
     )
-    counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    counts = hashed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
-        "_part",
-        (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")).alias("_offset"),
+        "_bucket",
+        (F.sum("_rows").over(Window.orderBy("_bucket")) - F.col("_rows")).alias("_offset"),
     )
     return (
-        numbered.join(F.broadcast(offsets), "_part")
+        numbered.join(F.broadcast(offsets), "_bucket")
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
-        .drop("_part", "_local", "_offset")
+        .drop("_h", "_bucket", "_local", "_offset")
     )
 
 
-def seeded_order(
-    df: DataFrame, key: str, seed: int = 1, name: str = "position", num_partitions: int | None = None
-) -> DataFrame:
+def seeded_order(df: DataFrame, key: str, seed: int = 1, name: str = "position") -> DataFrame:
     """A seeded random permutation: ``name`` numbers the rows 0..n-1 by hash of key and seed."""
-    shuffled = df.withColumn("_shuffle", F.xxhash64(F.col(key), F.lit(seed)))
-    return with_dense_position(shuffled, ["_shuffle", key], name, num_partitions).drop("_shuffle")
+    return seeded_positions(df, [key], seed, name)
 
 
 def first_n(df: DataFrame, order: Sequence[str | Column], n: int = 100) -> DataFrame:
