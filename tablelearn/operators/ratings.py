@@ -18,6 +18,7 @@ from tablelearn.functions.ratings import (
     is_valid_rating,
     substrings,
     title_year,
+    utc_day,
     utc_month,
 )
 
@@ -439,3 +440,73 @@ def latest_rating_per_pair(ratings: DataFrame) -> DataFrame:
             "versions",
         )
     )
+
+
+# Keyed-table shapes and combiners: each merges partial rows of the same key, in any
+# order and any grouping of batches, to the same result.
+
+LATEST_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_epoch bigint, versions bigint"
+DAY_USER_SCHEMA = "day date, user_id bigint, n bigint, total double"
+TITLE_TOTALS_SCHEMA = "title string, n bigint, total double"
+
+
+def combine_latest(rows: DataFrame) -> DataFrame:
+    """Newest (epoch, then larger rating) per pair; versions add up."""
+    return (
+        rows.groupBy("user_id", "movie_id")
+        .agg(F.max(F.struct("rated_epoch", "rating")).alias("latest"), F.sum("versions").alias("versions"))
+        .select(
+            "user_id",
+            "movie_id",
+            F.col("latest.rating").alias("rating"),
+            F.col("latest.rated_epoch").alias("rated_epoch"),
+            "versions",
+        )
+    )
+
+
+def day_user_totals(ratings: DataFrame) -> DataFrame:
+    """Per UTC day of rating and user: count and sum of valid ratings."""
+    return (
+        valid_ratings(ratings)
+        .groupBy(utc_day("rated_epoch").alias("day"), "user_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    )
+
+
+def combine_sums(keys: list[str]):
+    """Combiner adding ``n`` and ``total`` per key."""
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+
+    return combine
+
+
+def daily_totals(day_user: DataFrame) -> DataFrame:
+    """Per day: ratings, distinct users and mean rating, from per (day, user) totals."""
+    return day_user.groupBy("day").agg(
+        F.sum("n").alias("ratings"),
+        F.count(F.lit(1)).alias("distinct_users"),
+        (F.sum("total") / F.sum("n")).alias("average_rating"),
+    )
+
+
+def title_totals(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per exact title: count and sum of valid ratings of catalogue movies."""
+    return (
+        movie_totals(ratings)
+        .join(movies.select("movie_id", "title"), "movie_id")
+        .groupBy("title")
+        .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+    )
+
+
+def top_from_totals(totals: DataFrame, k: int = 10) -> DataFrame:
+    """Top k titles (count desc, mean desc, title asc) from per-title counts and sums."""
+    stats = totals.select(
+        "title", F.col("n").alias("count_ratings"), (F.col("total") / F.col("n")).alias("average_rating")
+    )
+    order = [F.col("count_ratings").desc(), F.col("average_rating").desc(), F.col("title").asc()]
+    top = stats.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "title", "count_ratings", "average_rating")

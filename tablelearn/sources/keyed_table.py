@@ -1,0 +1,66 @@
+"""A table keyed by some columns into which batches are merged, each batch at most once.
+
+Each merge writes a new version of the table (the previous version unioned with the
+batch and reduced by key with an associative, commutative combiner) and then appends
+the batch id to a log.  A batch id found in the log is skipped, so replaying a batch,
+for example after a stream restarts, changes nothing; and because the combiner does not
+care about order, any split of the input into batches, merged in any order, gives the
+same table.  Only Parquet and the DataFrame API are used, so the folder can live on any
+shared file system the cluster reads.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+Combiner = Callable[[DataFrame], DataFrame]
+
+
+class KeyedTable:
+    """Versioned keyed table under ``path``: ``data/v=<n>`` folders and a ``log`` of batches."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Combiner):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.combine = combine
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema("version long, batch_id string").parquet(f"{self.path}/log")
+        except AnalysisException:
+            return None
+
+    def version(self) -> int | None:
+        log = self._log()
+        if log is None:
+            return None
+        return log.agg(F.max("version")).first()[0]
+
+    def applied(self, batch_id: str) -> bool:
+        log = self._log()
+        return log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+    def read(self) -> DataFrame:
+        v = self.version()
+        if v is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/data/v={v}")
+
+    def merge(self, batch: DataFrame, batch_id: str) -> bool:
+        """Merges ``batch`` (already in the table's schema) unless ``batch_id`` was applied."""
+        if self.applied(batch_id):
+            return False
+        current = self.version()
+        nxt = 0 if current is None else current + 1
+        columns = [f.name for f in self.spark.createDataFrame([], self.schema).schema.fields]
+        merged = self.combine(self.read().unionByName(batch.select(*columns))).select(*columns)
+        merged.write.mode("overwrite").parquet(f"{self.path}/data/v={nxt}")
+        self.spark.createDataFrame([(nxt, batch_id)], "version long, batch_id string").write.mode("append").parquet(
+            f"{self.path}/log"
+        )
+        return True
