@@ -8,8 +8,11 @@ Arrow-batched pandas UDF over NumPy arrays.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
@@ -22,6 +25,10 @@ ASCII_PUNCTUATION_PATTERN = r"\p{Punct}"
 # form feed and carriage return (Java's \s without the Unicode flag).
 TOKEN_SEPARATOR_PATTERN = r"[ \t\n\x0B\f\r]"
 
+# The bucketing UDF ships this module's functions by value, so Python workers need only
+# NumPy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # HashingTF's hash seed and the feature count of the spam filter.
 HASH_SEED = 42
 DEFAULT_NUM_FEATURES = 13000

@@ -40,11 +40,18 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).option("header", header).csv(path)
 
 
+# On reading, only an unquoted empty field is null; a quoted empty field ("") is the empty
+# string.  Spark maps a field to null when it equals ``nullValue`` and gives unquoted
+# empty fields that value, so a control character that never occurs in text marks them.
+_READ_NULL_MARK = "\u0001"
+
+
 def read_csv(spark: SparkSession, path: str, schema, header: bool = True) -> DataFrame:
     """A CSV read with a fixed schema and RFC 4180 quoting; values that do not parse become null."""
     return (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
+        .option("nullValue", _READ_NULL_MARK)
         .option("header", header)
         .option("multiLine", "true")
         .option("mode", "PERMISSIVE")
