@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.operators import images as I
 from tablelearn.operators.sampling import keyed_split_flag
-from tablelearn.workspace import new_work_dir, read_table, write_and_read
+from tablelearn.workspace import new_work_dir, read_table, spread, write_and_read
 
 log = logging.getLogger("tablelearn.digit_clustering")
 
@@ -45,7 +45,7 @@ def clustering_input(spark: SparkSession, data_dir: str) -> ClusteringInput:
     """Pictures without null pixels as ``image_id, features`` (cached), and how many were left out."""
     packed = I.pack_pixels(read_table(spark, data_dir, "digit_pixels")).withColumn("_nulls", I.null_pixels("pixels"))
     counts = packed.agg(F.count_if(F.col("_nulls") > 0).alias("left_out")).first()
-    kept = I.with_features(packed.filter(F.col("_nulls") == 0)).select("image_id", "features")
+    kept = spread(I.with_features(packed.filter(F.col("_nulls") == 0)).select("image_id", "features"))
     log.info("pictures left out for null pixels: %d", counts.left_out)
     return ClusteringInput(kept.persist(StorageLevel.MEMORY_AND_DISK), counts.left_out)
 

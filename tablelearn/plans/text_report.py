@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tablelearn.functions.text import is_blank
 from tablelearn.operators import text as T
 from tablelearn.operators.sampling import seeded_order
-from tablelearn.workspace import new_work_dir, read_table, write_and_read
+from tablelearn.workspace import new_work_dir, read_table, spread, write_and_read
 
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def stop_list(spark: SparkSession, data_dir: str) -> list[str]:
 
 def filtered_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus with ``cleaned``, ``tokens`` and ``filtered`` token columns."""
-    return T.filter_tokens(corpus(spark, data_dir), stop_list(spark, data_dir))
+    return T.filter_tokens(spread(corpus(spark, data_dir)), stop_list(spark, data_dir))
 
 
 def sms_corpus_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,7 +59,7 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per line and non-empty bucket of 13,000: the count of its filtered tokens there."""
-    lines = read_table(spark, data_dir, "sms_lines")
+    lines = spread(read_table(spark, data_dir, "sms_lines"))
     filtered = T.filter_tokens(lines, stop_list(spark, data_dir), "value")
     return T.hashed_counts(filtered, "filtered", 13000)
 

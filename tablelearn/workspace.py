@@ -59,3 +59,16 @@ def write_and_read(df: DataFrame, path: str, mode: str = "overwrite") -> DataFra
     """Write a table as Parquet and read it back, cutting the lineage behind it."""
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Repartitions ``df`` only when it has fewer partitions than the cluster has cores.
+
+    Small inputs (one file, one row group) scan as a single partition; before CPU-heavy
+    per-row work or iterative training that would run on one core.  Large inputs already
+    have enough partitions and pass through untouched, so no shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
