@@ -42,12 +42,18 @@ class ClusteringInput:
 
 
 def clustering_input(spark: SparkSession, data_dir: str) -> ClusteringInput:
-    """Pictures without null pixels as ``image_id, features`` (cached), and how many were left out."""
-    packed = I.pack_pixels(read_table(spark, data_dir, "digit_pixels")).withColumn("_nulls", I.null_pixels("pixels"))
-    counts = packed.agg(F.count_if(F.col("_nulls") > 0).alias("left_out")).first()
-    kept = spread(I.with_features(packed.filter(F.col("_nulls") == 0)).select("image_id", "features"))
-    log.info("pictures left out for null pixels: %d", counts.left_out)
-    return ClusteringInput(kept.persist(StorageLevel.MEMORY_AND_DISK), counts.left_out)
+    """Pictures without null pixels as ``image_id, features`` (cached), and how many were left out.
+
+    One pass over the wide table fills the cache; the number left out is all rows minus
+    the kept ones, and counting all rows reads no pixel column.
+    """
+    raw = read_table(spark, data_dir, "digit_pixels")
+    packed = I.pack_pixels(raw)
+    kept = spread(I.with_features(packed.filter(I.null_pixels("pixels") == 0)).select("image_id", "features"))
+    kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+    left_out = raw.count() - kept.count()
+    log.info("pictures left out for null pixels: %d", left_out)
+    return ClusteringInput(kept, left_out)
 
 
 def clusterer(kind: str, k: int, max_iter: int = MAX_ITER, seed: int = SEED):

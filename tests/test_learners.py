@@ -143,12 +143,12 @@ def test_factor_dot_product_is_the_prediction(spark, planted_model):
         assert float(u[r.uidx] @ m[r.midx]) == pytest.approx(r.prediction, rel=1e-5, abs=1e-5)
 
 
-def test_unseen_recommendations_equal_brute_force(spark, planted_model):
+def test_unseen_recommendations_equal_brute_force(spark, planted_model, tmp_path):
     model, enc = planted_model
     seen_rows = [(r.uidx, r.midx) for r in enc.ratings.select("uidx", "midx").collect() if (r.uidx + r.midx) % 3]
     seen = spark.createDataFrame(seen_rows, "uidx int, midx int").distinct()
     got = {}
-    for r in REC.recommend_unseen(model, enc, seen, 10).collect():
+    for r in REC.recommend_unseen(model, enc, seen, str(tmp_path / "work"), 10).collect():
         got.setdefault(r.user_id, []).append((r.rank, r.movie_id))
     uf = {r.id: np.array(r.features, dtype=np.float32) for r in model.userFactors.collect()}
     mf = {r.id: np.array(r.features, dtype=np.float32) for r in model.itemFactors.collect()}
