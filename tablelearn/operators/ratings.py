@@ -146,11 +146,13 @@ def rank_titles_by_genre(
     movies: DataFrame,
     order: str = "average",
     k: int = 10,
+    min_count: int = 0,
 ) -> DataFrame:
     """Top k titles per genre for a given (movie_id, genre) membership.
 
     ``order`` is ``average`` (mean desc, title asc), ``count`` (count desc, mean desc,
-    title asc) or ``average_count`` (mean desc, count desc, title asc).  Ratings are
+    title asc) or ``average_count`` (mean desc, count desc, title asc).  Titles with
+    fewer than ``min_count`` valid ratings in the genre are not ranked.  Ratings are
     reduced per movie before joining, titles regrouped from counts and sums, and the
     rank filter lets Spark keep only k rows per genre in each task before the shuffle.
     """
@@ -172,6 +174,8 @@ def rank_titles_by_genre(
     }
     if order not in orders:
         raise ValueError(f"unknown order {order!r}; expected one of {sorted(orders)}")
+    if min_count > 0:
+        per_title = per_title.filter(F.col("count_ratings") >= min_count)
     w = Window.partitionBy("genre").orderBy(*orders[order])
     return (
         per_title.withColumn("rank", F.row_number().over(w))
@@ -238,6 +242,27 @@ def genre_monthly(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def movie_monthly(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per catalogue movie and UTC month of rating: ratings, distinct raters and mean.
+
+    Grouped before the catalogue is consulted; the distinct count is planned by Spark as
+    a two-level aggregate, so a hot movie's month reaches the final task as one partial
+    row per map task, not as raw rows.
+    """
+    per_month = (
+        valid_ratings(ratings)
+        .groupBy("movie_id", utc_month("rated_epoch").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("ratings"),
+            F.countDistinct("user_id").alias("distinct_users"),
+            F.sum("rating").alias("total"),
+        )
+    )
+    return per_month.join(movies.select("movie_id"), "movie_id", "left_semi").select(
+        "movie_id", "month", "ratings", "distinct_users", (F.col("total") / F.col("ratings")).alias("average_rating")
+    )
+
+
 def user_genre_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user and exact genre: valid ratings given to the genre's movies and their mean."""
     per_movie_user = (

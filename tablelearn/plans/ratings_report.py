@@ -66,6 +66,19 @@ def genre_top_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rank_titles_by_genre(R.substring_genres(movies), ratings, movies, "count", 10)
 
 
+# Least number of valid ratings a title needs in a genre to be ranked by its mean there.
+MIN_RATINGS_FOR_AVERAGE = 20
+
+
+def genre_top_by_average_min_count(
+    spark: SparkSession, data_dir: str, min_count: int = MIN_RATINGS_FOR_AVERAGE
+) -> DataFrame:
+    """Per genre (substring match), the ten best-rated titles with at least ``min_count``
+    valid ratings in the genre, so that a single top rating cannot head a genre."""
+    ratings, movies = _tables(spark, data_dir)
+    return R.rank_titles_by_genre(R.substring_genres(movies), ratings, movies, "average", 10, min_count)
+
+
 def genre_top_by_average_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per genre (exact piece match), the ten best-rated titles."""
     ratings, movies = _tables(spark, data_dir)
@@ -84,6 +97,12 @@ def genre_monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.genre_monthly(ratings, movies)
 
 
+def movie_monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalogue movie and UTC month: ratings, raters and mean rating, to follow a title over time."""
+    ratings, movies = _tables(spark, data_dir)
+    return R.movie_monthly(ratings, movies)
+
+
 def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and genre: number and mean of the user's valid ratings of the genre."""
     ratings, movies = _tables(spark, data_dir)
@@ -245,6 +264,13 @@ SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY average_rating
 FROM t QUALIFY rank <= 10
 """
 
+GENRE_TOP_BY_AVERAGE_MIN_COUNT_SQL = f"""
+{_GENRE_TITLE_TOTALS_SQL}
+SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY average_rating DESC, title) AS INTEGER) AS rank,
+       title, count_ratings, average_rating
+FROM t WHERE count_ratings >= {MIN_RATINGS_FOR_AVERAGE} QUALIFY rank <= 10
+"""
+
 GENRE_TOP_BY_COUNT_SQL = f"""
 {_GENRE_TITLE_TOTALS_SQL}
 SELECT genre,
@@ -283,6 +309,14 @@ SELECT g.genre,
 FROM valid v JOIN movie_genres g USING (movie_id) GROUP BY ALL
 """
 
+MOVIE_MONTHLY_RATINGS_SQL = f"""
+WITH {VALID_RATINGS_SQL}
+SELECT v.movie_id,
+       CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(v.rated_epoch / 86400) AS INTEGER)) AS DATE) AS month,
+       count(*) AS ratings, count(DISTINCT v.user_id) AS distinct_users, avg(v.rating) AS average_rating
+FROM valid v WHERE v.movie_id IN (SELECT movie_id FROM movies) GROUP BY ALL
+"""
+
 USER_GENRE_AFFINITY_SQL = f"""
 WITH {VALID_RATINGS_SQL}, {MOVIE_GENRES_SQL}
 SELECT v.user_id, g.genre, count(*) AS ratings, avg(v.rating) AS average_rating

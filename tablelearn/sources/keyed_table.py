@@ -58,7 +58,10 @@ class KeyedTable:
         current = self.version()
         nxt = 0 if current is None else current + 1
         columns = [f.name for f in self.spark.createDataFrame([], self.schema).schema.fields]
-        merged = self.combine(self.read().unionByName(batch.select(*columns))).select(*columns)
+        rows = batch.select(*columns)
+        # A first version is the batch alone: combining it without a union keeps its
+        # partitioning by key, so a batch already reduced by key is not shuffled again.
+        merged = self.combine(rows if current is None else self.read().unionByName(rows)).select(*columns)
         merged.write.mode("overwrite").parquet(f"{self.path}/data/v={nxt}")
         self.spark.createDataFrame([(nxt, batch_id)], "version long, batch_id string").write.mode("append").parquet(
             f"{self.path}/log"

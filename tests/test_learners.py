@@ -164,6 +164,21 @@ def test_unseen_recommendations_equal_brute_force(spark, planted_model, tmp_path
         assert have == want
 
 
+def test_movie_audiences_equal_brute_force(spark, planted_model):
+    model, enc = planted_model
+    got = {}
+    for r in REC.recommend_users(model, enc, 5).collect():
+        got.setdefault(r.movie_id, []).append((r.rank, r.user_id))
+    uf = {r.id: np.array(r.features, dtype=np.float32) for r in model.userFactors.collect()}
+    mf = {r.id: np.array(r.features, dtype=np.float32) for r in model.itemFactors.collect()}
+    uid = {r.uidx: r.user_id for r in enc.users.collect()}
+    mid = {r.midx: r.movie_id for r in enc.movies.collect()}
+    assert set(got) == set(mid.values())
+    for mi, mvec in mf.items():
+        scores = sorted((-float(np.dot(uvec, mvec)), uid[ui]) for ui, uvec in uf.items())[:5]
+        assert [u for _, u in sorted(got[mid[mi]])] == [u for _, u in scores]
+
+
 def test_id_mapping_is_dense_and_collision_free(spark):
     big = [2**40 + 7 * i for i in range(500)] + [2**33 + 1, 2**62]
     df = spark.createDataFrame([(i,) for i in big], "user_id long")

@@ -16,9 +16,11 @@ CASES = [
     (Q.genre_counts, Q.GENRE_COUNTS_SQL),
     (Q.genre_top_by_average, Q.GENRE_TOP_BY_AVERAGE_SQL),
     (Q.genre_top_by_count, Q.GENRE_TOP_BY_COUNT_SQL),
+    (Q.genre_top_by_average_min_count, Q.GENRE_TOP_BY_AVERAGE_MIN_COUNT_SQL),
     (Q.genre_top_by_average_exact, Q.GENRE_TOP_BY_AVERAGE_EXACT_SQL),
     (Q.genre_rating_stats, Q.GENRE_RATING_STATS_SQL),
     (Q.genre_monthly_ratings, Q.GENRE_MONTHLY_RATINGS_SQL),
+    (Q.movie_monthly_ratings, Q.MOVIE_MONTHLY_RATINGS_SQL),
     (Q.user_genre_affinity, Q.USER_GENRE_AFFINITY_SQL),
     (Q.movie_rating_histogram, Q.MOVIE_RATING_HISTOGRAM_SQL),
     (Q.release_year_stats, Q.RELEASE_YEAR_STATS_SQL),
