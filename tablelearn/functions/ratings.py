@@ -22,8 +22,9 @@ def _col(c: str | Column) -> Column:
 def is_valid_rating(rating: str | Column = "rating") -> Column:
     """True for star values 0.5 to 5.0 in halves; false for null, NaN and anything else."""
     r = _col(rating)
-    valid = r.isNotNull() & ~F.isnan(r) & r.between(0.5, 5.0) & (F.floor(r * 2) == r * 2)
-    return F.coalesce(valid, F.lit(False))
+    # Never null: a null rating makes the first conjunct false.  A plain conjunction lets
+    # Spark push the null and range tests into the Parquet scan (row-group skipping).
+    return r.isNotNull() & ~F.isnan(r) & r.between(0.5, 5.0) & (F.floor(r * 2) == r * 2)
 
 
 def invalid_rating_reason(
