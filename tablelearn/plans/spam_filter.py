@@ -54,18 +54,37 @@ def classifier(kind: str, reg_param: float = REG_PARAM, max_iter: int = MAX_ITER
     raise ValueError(f"unknown classifier {kind!r}; expected svm, logistic or bayes")
 
 
-def feature_pipeline(stop_words: list[str], num_features: int = NUM_FEATURES, min_doc_freq: int = MIN_DOC_FREQ) -> Pipeline:
-    """Text to ``features`` (TF-IDF vector) and ``category`` to ``label`` (most frequent = 0)."""
-    return Pipeline(
-        stages=T.feature_stages(stop_words)
-        + [
-            HashingTF(inputCol="filtered", outputCol="tf", numFeatures=num_features),
-            IDF(inputCol="tf", outputCol="features", minDocFreq=min_doc_freq),
-            StringIndexer(
-                inputCol="category", outputCol="label", stringOrderType="frequencyDesc", handleInvalid="error"
-            ),
-        ]
+def fit_features(
+    training: DataFrame,
+    stop_words: list[str],
+    num_features: int = NUM_FEATURES,
+    min_doc_freq: int = MIN_DOC_FREQ,
+    keep: tuple[str, ...] = (),
+) -> tuple[PipelineModel, DataFrame]:
+    """Fits the feature chain on training lines with one pass over their text.
+
+    Text is cleaned, tokenised, filtered and hashed once into cached term counts; IDF
+    (buckets in fewer than ``min_doc_freq`` lines weigh 0) and the label index (most
+    frequent category = 0) are fitted from that cache.  Returns the fitted chain, which
+    maps ``sentence`` to ``features`` and ``category`` to ``label``, and the cached
+    training rows ``keep + features, label``, which the caller unpersists.
+    """
+    text = PipelineModel(
+        stages=T.feature_stages(stop_words) + [HashingTF(inputCol="filtered", outputCol="tf", numFeatures=num_features)]
     )
+    carried = list(dict.fromkeys([*keep, "category"]))
+    tf = text.transform(training).select(*carried, "tf").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        idf = IDF(inputCol="tf", outputCol="features", minDocFreq=min_doc_freq).fit(tf)
+        labels = StringIndexer(
+            inputCol="category", outputCol="label", stringOrderType="frequencyDesc", handleInvalid="error"
+        ).fit(tf)
+        feats = labels.transform(idf.transform(tf)).select(*keep, "features", "label")
+        feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
+        feats.count()
+    finally:
+        tf.unpersist()
+    return PipelineModel(stages=list(text.stages) + [idf, labels]), feats
 
 
 def _labels(features_model: PipelineModel) -> list[str]:
@@ -82,10 +101,9 @@ def fit_spam_filter(
     """Fits features and classifier on training lines; returns the whole chain.
 
     The chain maps ``sentence`` to ``predicted`` (a category name).  Training features are
-    computed once and cached while the classifier iterates.
+    computed in one pass over the text and cached while the classifier iterates.
     """
-    features_model = feature_pipeline(stop_words, num_features).fit(training)
-    feats = features_model.transform(training).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+    features_model, feats = fit_features(training, stop_words, num_features)
     try:
         model = classifier(kind, reg_param).fit(feats)
     finally:
@@ -156,10 +174,9 @@ def _spam_score(labels: list[str]):
 def spam_filter_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three classifiers on the same features: confusion counts, accuracy and AUC."""
     parts = split_corpus(spark, data_dir)
-    features_model = feature_pipeline(parts.stop_words).fit(parts.training)
+    features_model, train = fit_features(parts.training, parts.stop_words, keep=("line_id", "category"))
     labels = _labels(features_model)
     keep = ["line_id", "category", "features", "label"]
-    train = features_model.transform(parts.training).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
     test = features_model.transform(parts.testing).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     try:
