@@ -186,6 +186,24 @@ def digit_kmeans_assign(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     return result
 
 
+def cluster_profile(assigned: DataFrame) -> DataFrame:
+    """Per cluster of ``cluster, distance`` rows: members, mean and largest distance.
+
+    Reduced map-side per cluster, so a cluster holding most of the pictures reaches the
+    final task as one partial row per map task.
+    """
+    return assigned.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("members"),
+        F.avg("distance").alias("mean_distance"),
+        F.max("distance").alias("max_distance"),
+    )
+
+
+def digit_cluster_profile(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Size and spread of each of the ten k-means clusters: how tight each group of digits is."""
+    return cluster_profile(digit_kmeans_assign(spark, data_dir, k))
+
+
 def digit_bisecting_assign(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
     """Each complete picture's leaf in a bisecting k-means tree with up to twelve leaves."""
     data = clustering_input(spark, data_dir)

@@ -123,6 +123,19 @@ def _encode_all(spark, ratings, work):
     return ratings.join(users, "user_id").join(movies, "movie_id"), users, movies
 
 
+def test_cluster_profile_equals_brute_force(spark):
+    rows = [(i, i % 3, float(i % 7) * 0.5) for i in range(50)] + [(50, 3, 0.0)]
+    got = {
+        r.cluster: (r.members, r.mean_distance, r.max_distance)
+        for r in C.cluster_profile(spark.createDataFrame(rows, "image_id long, cluster int, distance double")).collect()
+    }
+    for c in range(4):
+        ds = [d for _, cl, d in rows if cl == c]
+        assert got[c][0] == len(ds)
+        assert got[c][1] == pytest.approx(sum(ds) / len(ds))
+        assert got[c][2] == max(ds)
+
+
 def test_als_fits_planted_low_rank_ratings(spark, tmp_path):
     ratings = spark.sql(PLANTED_RATINGS)
     users, movies = REC.id_mapping(ratings, "user_id", "uidx"), REC.id_mapping(ratings, "movie_id", "midx")
