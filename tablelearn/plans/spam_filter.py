@@ -171,6 +171,16 @@ def _spam_score(labels: list[str]):
     return F.element_at(raw, pos + 1) - F.element_at(raw, 2 - pos)
 
 
+def _score(model, test: DataFrame, labels: list[str]) -> DataFrame:
+    """Test rows with ``predicted`` (category name), spam ``score`` and 0/1 ``is_spam``."""
+    return (
+        model.transform(test)
+        .withColumn("predicted", F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1))
+        .withColumn("score", _spam_score(labels))
+        .withColumn("is_spam", (F.col("category") == POSITIVE).cast("double"))
+    )
+
+
 def spam_filter_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three classifiers on the same features: confusion counts, accuracy and AUC."""
     parts = split_corpus(spark, data_dir)
@@ -181,13 +191,7 @@ def spam_filter_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     try:
         for kind in ("svm", "logistic", "bayes"):
-            model = classifier(kind).fit(train)
-            scored = (
-                model.transform(test)
-                .withColumn("predicted", F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction").cast("int") + 1))
-                .withColumn("score", _spam_score(labels))
-                .withColumn("is_spam", (F.col("category") == POSITIVE).cast("double"))
-            )
+            scored = _score(classifier(kind).fit(train), test, labels)
             counts = E.confusion(scored, "category", "predicted", POSITIVE)
             total = sum(counts.values())
             acc = (counts["tp"] + counts["tn"]) / total if total else 0.0
@@ -201,6 +205,33 @@ def spam_filter_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def spam_filter_roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ROC curve of each of the three classifiers on the testing lines.
+
+    One row per model and distinct spam score: true and false positives, and their
+    rates, when lines scoring at least that much are called spam.  The classifiers share
+    one fit of the features; their scores are written once and the curve is a
+    distributed prefix sum over them.
+    """
+    parts = split_corpus(spark, data_dir)
+    features_model, train = fit_features(parts.training, parts.stop_words, keep=("line_id", "category"))
+    labels = _labels(features_model)
+    test = features_model.transform(parts.testing).select("line_id", "category", "features", "label")
+    test = test.persist(StorageLevel.MEMORY_AND_DISK)
+    work = new_work_dir(spark, "spam_filter_roc_points")
+    try:
+        for kind in ("svm", "logistic", "bayes"):
+            scored = _score(classifier(kind).fit(train), test, labels)
+            scored.select("line_id", "is_spam", "score").write.mode("overwrite").parquet(f"{work}/scores/model={kind}")
+    finally:
+        train.unpersist()
+        test.unpersist()
+    scores = spark.read.parquet(f"{work}/scores")
+    return E.roc_points(scores, "is_spam", "score", by=["model"]).select(
+        "model", "threshold", "true_positives", "false_positives", "tpr", "fpr"
+    )
+
+
 def spam_filter_tuned(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """Grid search over bucket count and regularisation for logistic regression.
 

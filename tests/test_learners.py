@@ -67,6 +67,35 @@ def test_auc_gives_ties_half_credit(spark):
     assert E.roc_auc(df, "label", "score") == pytest.approx(0.875)
 
 
+def test_roc_points_equal_brute_force(spark):
+    # Two groups; scores with ties, a null score, and one group without negatives.
+    rows = [("a", i % 2, float((i * 7) % 13) / 4.0) for i in range(60)] + [("a", 1, None), ("b", 1, 0.5), ("b", 1, 0.5), ("b", 1, 2.0)]
+    df = spark.createDataFrame(rows, "g string, y int, s double")
+    got = {(r.g, r.threshold): r for r in E.roc_points(df, "y", "s", by=["g"], buckets=4).collect()}
+    for g in ("a", "b"):
+        kept = [(y, sc) for gg, y, sc in rows if gg == g and sc is not None]
+        pos = sum(y for y, _ in kept)
+        neg = len(kept) - pos
+        thresholds = sorted({sc for _, sc in kept})
+        assert {t for gg, t in got if gg == g} == set(thresholds)
+        for t in thresholds:
+            tp = sum(1 for y, sc in kept if sc >= t and y == 1)
+            fp = sum(1 for y, sc in kept if sc >= t and y == 0)
+            r = got[(g, t)]
+            assert (r.true_positives, r.false_positives) == (tp, fp)
+            assert r.tpr == pytest.approx(tp / pos)
+            assert (r.fpr is None) if neg == 0 else (r.fpr == pytest.approx(fp / neg))
+
+
+def test_roc_points_area_matches_auc(spark):
+    rows = [(i % 3 == 0, float((i * 37) % 101)) for i in range(300)]
+    df = spark.createDataFrame([(int(y), s) for y, s in rows], "y int, s double")
+    pts = sorted((r.fpr, r.tpr) for r in E.roc_points(df, "y", "s", buckets=8).collect())
+    pts = [(0.0, 0.0)] + pts
+    area = sum((x1 - x0) * (y0 + y1) / 2 for (x0, y0), (x1, y1) in zip(pts, pts[1:]))
+    assert area == pytest.approx(E.roc_auc(df, "y", "s"), abs=1e-9)
+
+
 @pytest.mark.parametrize(
     "points,expected",
     [
