@@ -399,16 +399,30 @@ def first_movies(movies: DataFrame, n: int = 100) -> DataFrame:
 
 
 def first_movies_user_lists(ratings: DataFrame, movies: DataFrame, n: int = 100) -> DataFrame:
-    """For the first n movies: per user (null for unrated movies) the movie ids of its rows."""
+    """For the first n movies: per user (null for unrated movies) the movie ids of its rows.
+
+    Repeated rows stay in the lists.  Rows are first counted per (user, movie) with
+    map-side combining, so however many rows a user repeats, its group holds at most n
+    (movie, count) entries; the sorted list is then expanded from the counts.
+    """
     chosen = F.broadcast(first_movies(movies, n))
     pairs = ratings.select("movie_id", "user_id").join(chosen, "movie_id", "inner")
-    unrated = chosen.join(pairs.select("movie_id").distinct(), "movie_id", "left_anti").select(
-        "movie_id", F.lit(None).cast("bigint").alias("user_id")
+    counted = pairs.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
+    # The rated ids are a subset of the n chosen ones.
+    rated = F.broadcast(pairs.select("movie_id").distinct())
+    unrated = chosen.join(rated, "movie_id", "left_anti").select(
+        F.lit(None).cast("bigint").alias("user_id"), "movie_id", F.lit(1).cast("bigint").alias("n")
     )
     return (
-        pairs.unionByName(unrated)
+        counted.unionByName(unrated)
         .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list("movie_id")).alias("movie_ids"))
+        .agg(F.sort_array(F.collect_list(F.struct("movie_id", "n"))).alias("_counts"))
+        .select(
+            "user_id",
+            F.flatten(F.transform("_counts", lambda c: F.array_repeat(c["movie_id"], c["n"].cast("int")))).alias(
+                "movie_ids"
+            ),
+        )
     )
 
 
