@@ -67,6 +67,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     Small inputs (one file, one row group) scan as a single partition; before CPU-heavy
     per-row work or iterative training that would run on one core.  Large inputs already
     have enough partitions and pass through untouched, so no shuffle is added at scale.
+    Meant for inputs read straight from files (scans, projections, filters): asking a
+    plan that contains a shuffle for its partition count would run that shuffle first.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
