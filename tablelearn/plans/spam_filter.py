@@ -205,33 +205,55 @@ def spam_filter_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def spam_filter_roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ROC curve of each of the three classifiers on the testing lines.
+def _test_scores(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Every testing line scored by each of the three classifiers, written once.
 
-    One row per model and distinct spam score: true and false positives, and their
-    rates, when lines scoring at least that much are called spam.  The classifiers share
-    one fit of the features; their scores are written once and the curve is a
-    distributed prefix sum over them.
+    ``model, line_id, category, predicted, is_spam, score``; the classifiers share one fit
+    of the features, and their scored lines are written under a fresh folder of ``job``.
     """
     parts = split_corpus(spark, data_dir)
     features_model, train = fit_features(parts.training, parts.stop_words, keep=("line_id", "category"))
     labels = _labels(features_model)
     test = features_model.transform(parts.testing).select("line_id", "category", "features", "label")
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
-    work = new_work_dir(spark, "spam_filter_roc_points")
+    work = new_work_dir(spark, job)
     try:
         for kind in ("svm", "logistic", "bayes"):
             scored = _score(classifier(kind).fit(train), test, labels)
-            scored.select("line_id", "is_spam", "score").write.mode("overwrite").parquet(f"{work}/scores/model={kind}")
+            scored.select("line_id", "category", "predicted", "is_spam", "score").write.mode("overwrite").parquet(
+                f"{work}/scores/model={kind}"
+            )
     finally:
         train.unpersist()
         test.unpersist()
-    scores = spark.read.parquet(f"{work}/scores")
+    return spark.read.parquet(f"{work}/scores")
+
+
+def spam_filter_roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ROC curve of each of the three classifiers on the testing lines.
+
+    One row per model and distinct spam score: true and false positives, and their
+    rates, when lines scoring at least that much are called spam.  The curve is a
+    distributed prefix sum over the written scores.
+    """
+    scores = _test_scores(spark, data_dir, "spam_filter_roc_points")
     return E.roc_points(scores, "is_spam", "score", by=["model"]).select(
         "model", "threshold", "true_positives", "false_positives", "tpr", "fpr"
     )
 
 
+def spam_filter_misclassified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The testing lines each classifier gets wrong, with their text and spam score.
+
+    For error analysis: which messages are missed (spam called ham) or wrongly flagged,
+    and by how much.  Ordered by nothing; one row per model and misclassified line.
+    """
+    scores = _test_scores(spark, data_dir, "spam_filter_misclassified")
+    wrong = scores.filter(F.col("predicted") != F.col("category"))
+    text = corpus(spark, data_dir).filter(F.col("is_test")).select("line_id", "sentence")
+    return wrong.join(text, "line_id").select("model", "line_id", "category", "predicted", "score", "sentence")
+
+
 def spam_filter_tuned(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """Grid search over bucket count and regularisation for logistic regression.
 

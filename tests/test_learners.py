@@ -42,6 +42,14 @@ def test_spam_filters_learn_planted_messages(spark, kind):
     assert E.accuracy(predicted, "category", "predicted") >= 0.99
 
 
+def test_misclassified_lines_match_confusion_counts(spark, sf001):
+    comparison = {r.model: r.fp + r.fn for r in S.spam_filter_comparison(spark, sf001).collect()}
+    wrong = S.spam_filter_misclassified(spark, sf001)
+    assert wrong.filter(F.col("predicted") == F.col("category")).count() == 0
+    counts = {r.model: r.n for r in wrong.groupBy("model").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert {m: counts.get(m, 0) for m in comparison} == comparison
+
+
 def test_saved_chain_predicts_the_same(spark, tmp_path):
     docs = spark.sql(PLANTED_MESSAGES)
     model = S.fit_spam_filter(docs.filter(~F.col("is_test")), ["a"], "svm")
@@ -221,6 +229,15 @@ def test_movie_audiences_equal_brute_force(spark, planted_model):
         assert [u for _, u in sorted(got[mid[mi]])] == [u for _, u in scores]
 
 
+def test_coverage_counts_lists_and_best_rank(spark):
+    recs = spark.createDataFrame(
+        [(1, 1, 10), (1, 2, 20), (2, 1, 20), (2, 2, 30), (3, 3, 20), (3, 1, 99)], "user_id long, rank int, movie_id long"
+    )
+    movies = spark.createDataFrame([(10,), (20,), (30,), (40,)], "movie_id long")
+    got = {r.movie_id: (r.lists, r.best_rank) for r in REC.coverage(recs, movies).collect()}
+    assert got == {10: (1, 1), 20: (3, 1), 30: (1, 2), 40: (0, None)}
+
+
 def test_id_mapping_is_dense_and_collision_free(spark):
     big = [2**40 + 7 * i for i in range(500)] + [2**33 + 1, 2**62]
     df = spark.createDataFrame([(i,) for i in big], "user_id long")
