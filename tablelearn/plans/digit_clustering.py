@@ -39,6 +39,7 @@ VALIDATION_SHARE = 0.2
 class ClusteringInput:
     features: DataFrame
     left_out: int
+    kept: int
 
 
 def clustering_input(spark: SparkSession, data_dir: str) -> ClusteringInput:
@@ -51,9 +52,25 @@ def clustering_input(spark: SparkSession, data_dir: str) -> ClusteringInput:
     packed = I.pack_pixels(raw)
     kept = spread(I.with_features(packed.filter(I.null_pixels("pixels") == 0)).select("image_id", "features"))
     kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
-    left_out = raw.count() - kept.count()
+    kept_rows = kept.count()
+    left_out = raw.count() - kept_rows
     log.info("pictures left out for null pixels: %d", left_out)
-    return ClusteringInput(kept, left_out)
+    return ClusteringInput(kept, left_out, kept_rows)
+
+
+# Output schemas, also used when no picture is complete and there is nothing to cluster.
+CENTROIDS_SCHEMA = "cluster int, centroid array<double>"
+REPORT_SCHEMA = "k int, actual_k int, silhouette double, is_best boolean"
+KMEANS_ASSIGN_SCHEMA = "image_id bigint, cluster int, distance double"
+BISECTING_ASSIGN_SCHEMA = "image_id bigint, cluster int"
+
+
+def _nothing_to_cluster(data: ClusteringInput) -> bool:
+    if data.kept == 0:
+        log.warning("no picture without null pixels: nothing to cluster")
+        data.features.unpersist()
+        return True
+    return False
 
 
 def clusterer(kind: str, k: int, max_iter: int = MAX_ITER, seed: int = SEED):
@@ -127,8 +144,10 @@ def export_centroids_csv(centroids: DataFrame, path: str) -> None:
     centroids.orderBy("cluster").select(line.alias("value")).coalesce(1).write.mode("overwrite").text(path)
 
 
-def _select_k_job(spark: SparkSession, data_dir: str, kind: str) -> tuple[DataFrame, list[Candidate], Candidate]:
+def _select_k_job(spark: SparkSession, data_dir: str, kind: str) -> tuple[DataFrame, list[Candidate], Candidate | None]:
     data = clustering_input(spark, data_dir)
+    if _nothing_to_cluster(data):
+        return spark.createDataFrame([], CENTROIDS_SCHEMA), [], None
     try:
         candidates = search_k(data.features, kind)
         best = best_candidate(candidates)
@@ -158,18 +177,22 @@ def digit_kmeans_select_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def digit_k_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate k of the bisecting search: actual k, validation silhouette, winner."""
     data = clustering_input(spark, data_dir)
+    if _nothing_to_cluster(data):
+        return spark.createDataFrame([], REPORT_SCHEMA)
     try:
         candidates = search_k(data.features, "bisecting")
     finally:
         data.features.unpersist()
     best = best_candidate(candidates)
     rows = [(c.k, c.actual_k, c.silhouette, c.k == best.k) for c in candidates]
-    return spark.createDataFrame(rows, "k int, actual_k int, silhouette double, is_best boolean")
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
 def digit_kmeans_assign(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Each complete picture's nearest k-means centre (k = 10) and its distance to it."""
     data = clustering_input(spark, data_dir)
+    if _nothing_to_cluster(data):
+        return spark.createDataFrame([], KMEANS_ASSIGN_SCHEMA)
     model = clusterer("kmeans", k).fit(data.features)
     centres = model_centroids(spark, model)
     assigned = model.transform(data.features).select(
@@ -207,6 +230,8 @@ def digit_cluster_profile(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 def digit_bisecting_assign(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
     """Each complete picture's leaf in a bisecting k-means tree with up to twelve leaves."""
     data = clustering_input(spark, data_dir)
+    if _nothing_to_cluster(data):
+        return spark.createDataFrame([], BISECTING_ASSIGN_SCHEMA)
     model = clusterer("bisecting", k).fit(data.features)
     log.info("bisecting: requested k %d, actual k %d", k, actual_k(model))
     out = model.transform(data.features).select("image_id", F.col("cluster").cast("int").alias("cluster"))

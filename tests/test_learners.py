@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablelearn.operators import evaluation as E
 from tablelearn.operators import images as I
 from tablelearn.plans import digit_clustering as C
+from tablelearn.plans import images_report as IR
 from tablelearn.plans import recommender as REC
 from tablelearn.plans import spam_filter as S
 
@@ -173,6 +174,15 @@ def test_cluster_profile_equals_brute_force(spark):
         assert got[c][2] == max(ds)
 
 
+def test_no_complete_picture_gives_empty_results(spark, odd):
+    data = C.clustering_input(spark, odd)
+    data.features.unpersist()
+    assert data.kept == 0 and data.left_out > 0
+    for job in (C.digit_kmeans_assign, C.digit_bisecting_assign, C.digit_k_selection_report, C.digit_cluster_profile):
+        assert job(spark, odd).count() == 0
+    assert IR.standardize_pixels(spark, odd).count() == 0
+
+
 def test_als_fits_planted_low_rank_ratings(spark, tmp_path):
     ratings = spark.sql(PLANTED_RATINGS)
     users, movies = REC.id_mapping(ratings, "user_id", "uidx"), REC.id_mapping(ratings, "movie_id", "midx")
