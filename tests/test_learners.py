@@ -248,6 +248,22 @@ def test_coverage_counts_lists_and_best_rank(spark):
     assert got == {10: (1, 1), 20: (3, 1), 30: (1, 2), 40: (0, None)}
 
 
+def test_cold_start_counts_match_the_model(spark, tmp_path):
+    # Movie 9 and user 77 are rated only in the test part, so their test rows are cold.
+    rows = [(u, m, float(1 + (u + m) % 5), 0, False) for u in range(1, 8) for m in range(1, 6)]
+    rows += [(1, 9, 4.0, 0, True), (2, 9, 3.0, 0, True), (77, 1, 5.0, 0, True), (3, 2, 2.0, 1, True), (3, 2, 2.5, 2, True)]
+    df = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_epoch long, is_test boolean")
+    users, movies = REC.id_mapping(df, "user_id", "uidx"), REC.id_mapping(df, "movie_id", "midx")
+    enc = df.join(users, "user_id").join(movies, "movie_id")
+    train, test = enc.filter(~F.col("is_test")), enc.filter(F.col("is_test"))
+    got = {r.user_id: (r.test_ratings, r.scorable, r.user_in_training) for r in REC.cold_start(train, test).collect()}
+    assert got == {1: (1, 0, True), 2: (1, 0, True), 3: (2, 2, True), 77: (1, 0, False)}
+    model = REC.als(0.1).fit(train)
+    scored = REC.score_pairs(model, test, str(tmp_path / "p"))
+    assert scored.scored == sum(v[1] for v in got.values())
+    assert scored.dropped == sum(v[0] - v[1] for v in got.values())
+
+
 def test_id_mapping_is_dense_and_collision_free(spark):
     big = [2**40 + 7 * i for i in range(500)] + [2**33 + 1, 2**62]
     df = spark.createDataFrame([(i,) for i in big], "user_id long")
