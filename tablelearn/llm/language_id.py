@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tablelearn.llm.chains import marginals
 from tablelearn.llm.sampling import bounded, held_out
+from tablelearn.llm.text_udfs import text_udf
 from tablelearn.llm.word_arrays import (
-    Words, affix_hashes, slots, split_words, text_udf, trigram_hashes, word_hashes,
+    Words, affix_hashes, slots, split_words, trigram_hashes, word_hashes,
 )
 from tablelearn.workspace import read_table
 

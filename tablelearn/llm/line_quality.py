@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tablelearn.llm.chains import marginals
 from tablelearn.llm.sampling import bounded, held_out
-from tablelearn.llm.word_arrays import split_words, text_udf, word_hashes
+from tablelearn.llm.text_udfs import text_udf
+from tablelearn.llm.word_arrays import split_words, word_hashes
 from tablelearn.workspace import read_table
 
 #: Labelled documents that the field is fitted on, about.

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.llm.sampling import bounded, held_out
-from tablelearn.llm.word_arrays import Words, affix_hashes, slots, split_words, text_udf, word_hashes
+from tablelearn.llm.text_udfs import text_udf
+from tablelearn.llm.word_arrays import affix_hashes, slots, split_words, word_hashes
 from tablelearn.workspace import read_table
 
 #: Labelled documents that the network is fitted on, about.
@@ -28,6 +29,8 @@ PREFIXES = (3, 4, 5, 6)
 WIDTHS = (1, 2, 3)
 FILTERS = 8  # of each width
 EPOCHS = 6
+#: Sample texts handled at once, to bound the memory of a fit.
+PART = 100
 #: Texts that say nothing about a word, added to each class when its first coordinate is set.
 PRIOR = 4.0
 
@@ -41,17 +44,19 @@ class ToxicityModel(NamedTuple):
     thresholds: np.ndarray  #: log-odds from which a text counts as toxic, by language
 
 
-def _word_slots(words: Words) -> np.ndarray:
+def _word_slots(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Table rows of each word and its prefixes, and the number of words of each text."""
+    words = split_words(texts)
     prefixes = affix_hashes(words, max(PREFIXES))
     hashes = [word_hashes(words), *(prefixes[n - 1] for n in PREFIXES)]
-    return np.stack([slots(h, salt, TABLE_BITS) for salt, h in enumerate(hashes, 1)], axis=1)
+    return np.stack([slots(h, salt, TABLE_BITS) for salt, h in enumerate(hashes, 1)], axis=1), words.per_text
 
 
-def _padded(words: Words) -> tuple[np.ndarray, np.ndarray]:
+def _padded(per_text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of the words, and of the texts' starts, when empty places follow each text."""
     gap = max(WIDTHS)
-    starts = np.cumsum(words.per_text + gap) - words.per_text - gap
-    return np.arange(len(words.starts)) + np.repeat(np.arange(len(starts)) * gap, words.per_text), starts
+    starts = np.cumsum(per_text + gap) - per_text - gap
+    return np.arange(per_text.sum()) + np.repeat(np.arange(len(starts)) * gap, per_text), starts
 
 
 def _responses(model: ToxicityModel, vectors: np.ndarray) -> np.ndarray:
@@ -75,46 +80,47 @@ def _placed_vectors(table: np.ndarray, word_slots: np.ndarray, place: np.ndarray
     return out
 
 
-def _log_odds(model: ToxicityModel, words: Words, word_slots: np.ndarray) -> np.ndarray:
-    place, starts = _padded(words)
+def _log_odds(model: ToxicityModel, word_slots: np.ndarray, per_text: np.ndarray) -> np.ndarray:
+    place, starts = _padded(per_text)
     size = len(place) + max(WIDTHS) * len(starts)
     responses = _responses(model, _placed_vectors(model.vectors, word_slots, place, size))
     return np.maximum.reduceat(responses, starts, axis=0) @ model.output[:-1] + model.output[-1]
 
 
-def _language(model: ToxicityModel, words: Words, word_slots: np.ndarray) -> np.ndarray:
+def _language(model: ToxicityModel, word_slots: np.ndarray, per_text: np.ndarray) -> np.ndarray:
     """Index of the language that the words of each text speak for."""
-    sums = np.zeros((len(words.per_text) + 1, model.language_words.shape[1]))
-    text = np.repeat(np.arange(len(words.per_text)), words.per_text)
+    sums = np.zeros((len(per_text) + 1, model.language_words.shape[1]))
+    text = np.repeat(np.arange(len(per_text)), per_text)
     for j in range(sums.shape[1]):
         sums[:, j] = np.bincount(text, model.language_words[word_slots[:, 0], j], len(sums))
     return sums[:-1].argmax(axis=1)
 
 
-def _texts_with(word_slots: np.ndarray, text: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Number of ``chosen`` texts that hold each table row."""
-    pairs = np.unique((text[:, None] * (1 << TABLE_BITS) + word_slots)[chosen[text]])
-    return np.bincount(pairs & ((1 << TABLE_BITS) - 1), minlength=1 << TABLE_BITS)
+def _texts_with(word_slots: np.ndarray, per_text: np.ndarray, kind: np.ndarray, kinds: int) -> np.ndarray:
+    """Number of texts of each kind that hold each table row."""
+    out = np.zeros((1 << TABLE_BITS, kinds))
+    for rows, k in zip(np.split(word_slots, np.cumsum(per_text)[:-1]), kind, strict=True):
+        out[np.unique(rows), k] += 1
+    return out
 
 
 def fit(texts: list[str], toxic: np.ndarray, languages: list[str], seed: int = 1) -> ToxicityModel:
     """Fits network, language lexicon and thresholds; every fifth text only sets thresholds."""
     rng = np.random.default_rng(seed)
     toxic = np.asarray(toxic, float)
-    words = split_words(texts)
-    word_slots = _word_slots(words)
-    text = np.repeat(np.arange(len(texts)), words.per_text)
+    parts = [_word_slots(texts[i : i + PART]) for i in range(0, len(texts), PART)] or [_word_slots([])]
+    word_slots, per_text = (np.concatenate(x) for x in zip(*parts, strict=True))
     learns = np.arange(len(texts)) % 5 != 0
     names = sorted(set(languages)) or [""]
     language = np.array([names.index(x) for x in languages], int)
 
-    with_word = np.stack([_texts_with(word_slots, text, language == i) for i in range(len(names))], axis=1)
+    with_word = _texts_with(word_slots, per_text, language, len(names))
     shares = (with_word + 0.5) / (with_word.sum(axis=0) + 0.5 * len(with_word))
     language_words = (np.log(shares) - np.log(shares).mean(axis=1, keepdims=True)).astype(np.float32)
 
-    bad, good = learns & (toxic == 1), learns & (toxic == 0)
-    share = bad.sum() / max(learns.sum(), 1)
-    in_bad, in_good = _texts_with(word_slots, text, bad), _texts_with(word_slots, text, good)
+    share = toxic[learns].sum() / max(learns.sum(), 1)
+    kind = np.where(learns, toxic.astype(int), 2)
+    in_good, in_bad, _ = _texts_with(word_slots, per_text, kind, 3).T
     lift = (in_bad + PRIOR * share + 1e-6) / (in_bad + in_good + PRIOR) / (share + 1e-6)
 
     n_filters = FILTERS * len(WIDTHS)
@@ -126,9 +132,10 @@ def fit(texts: list[str], toxic: np.ndarray, languages: list[str], seed: int = 1
         vectors, filters, np.full(n_filters, -0.1, np.float32),
         np.append(np.full(n_filters, 0.1), -1.0), language_words, np.zeros(len(names)),
     )
-    _train(model, words, word_slots, np.flatnonzero(learns), toxic, rng)
+    _train(model, word_slots, per_text, np.flatnonzero(learns), toxic, rng)
 
-    log_odds, guessed = _log_odds(model, words, word_slots), _language(model, words, word_slots)
+    log_odds = np.concatenate([_log_odds(model, *part) for part in parts])
+    guessed = np.concatenate([_language(model, *part) for part in parts])
     for i in range(len(names)):
         chosen = ~learns & (guessed == i)
         model.thresholds[i] = _threshold(log_odds[chosen], toxic[chosen])
@@ -148,9 +155,12 @@ def _threshold(log_odds: np.ndarray, toxic: np.ndarray) -> float:
     return float(middles[best[gaps[best].argmax()]])
 
 
-def _train(model: ToxicityModel, words: Words, word_slots: np.ndarray, chosen: np.ndarray, toxic: np.ndarray, rng: np.random.Generator) -> None:
+def _train(
+    model: ToxicityModel, word_slots: np.ndarray, per_text: np.ndarray, chosen: np.ndarray, toxic: np.ndarray,
+    rng: np.random.Generator,
+) -> None:
     """Adaptive gradient steps on single texts; only the strongest windows carry gradients."""
-    first = np.cumsum(words.per_text) - words.per_text
+    first = np.cumsum(per_text) - per_text
     squares = [np.full(x.shape, 1e-2, np.float32) for x in (model.vectors, model.filters, model.bias, model.output)]
     column = np.cumsum([0, *(w * FILTERS for w in WIDTHS)])
 
@@ -160,7 +170,7 @@ def _train(model: ToxicityModel, words: Words, word_slots: np.ndarray, chosen: n
 
     for _ in range(EPOCHS):
         for i in rng.permutation(chosen):
-            own = word_slots[first[i] : first[i] + words.per_text[i]]
+            own = word_slots[first[i] : first[i] + per_text[i]]
             vectors = _placed_vectors(model.vectors, own, np.arange(len(own)), len(own) + max(WIDTHS))
             responses = _responses(model, vectors)
             peaks = responses.argmax(axis=0)
@@ -196,9 +206,8 @@ def fit_documents(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINI
 
 def predict(model: ToxicityModel, texts: list[str]) -> np.ndarray:
     """Probability-like score of each text; 0.5 lies at its language's threshold."""
-    words = split_words(texts)
-    word_slots = _word_slots(words)
-    excess = _log_odds(model, words, word_slots) - model.thresholds[_language(model, words, word_slots)]
+    words = _word_slots(texts)
+    excess = _log_odds(model, *words) - model.thresholds[_language(model, *words)]
     return 1 / (1 + np.exp(-excess))
 
 

@@ -7,16 +7,10 @@ points, so that every step runs over all its characters at once.
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-#: Characters handled at once; a longer text is handled alone.
-BATCH_CHARS = 2_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0x100000001B3)
@@ -31,24 +25,6 @@ class Words(NamedTuple):
     per_text: np.ndarray  #: number of words of each text
 
 
-def text_udf(score: Callable[[list[str]], pd.DataFrame], returns: str) -> Callable[..., Column]:
-    """A column function that applies ``score`` to texts, about ``BATCH_CHARS`` characters at a time.
-
-    Null texts are passed as empty ones.  Only the text column goes through Python.
-    """
-
-    def run(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for column in columns:
-            texts = column.fillna("")
-            piece = (texts.str.len().cumsum() // BATCH_CHARS).to_numpy()
-            cuts = [0, *np.flatnonzero(np.diff(piece)) + 1, len(texts)]
-            yield pd.concat(
-                [score(texts.iloc[i:j].tolist()) for i, j in zip(cuts, cuts[1:], strict=False)], ignore_index=True
-            )
-
-    return F.pandas_udf(run, returns)
-
-
 @functools.cache
 def _is_letter() -> np.ndarray:
     return np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
@@ -71,7 +47,7 @@ def slots(hashes: np.ndarray, salt: int, bits: int) -> np.ndarray:
     """Places in a table of ``2**bits`` rows for 64-bit hashes of the feature ``salt``."""
     mixed = (hashes + np.uint64(salt) * _STEP) * _MIX
     mixed ^= mixed >> np.uint64(29)
-    return ((mixed * _MIX) >> np.uint64(64 - bits)).astype(np.int64)
+    return ((mixed * _MIX) >> np.uint64(64 - bits)).astype(np.int32)
 
 
 def word_hashes(words: Words) -> np.ndarray:
