@@ -20,6 +20,15 @@ def let_workers_import() -> None:
     environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
 
 
+def batched(column: pd.Series) -> Iterator[list[str]]:
+    """The texts of a column in lists of about ``BATCH_CHARS`` characters, null as empty; one list at least."""
+    texts = column.fillna("")
+    piece = (texts.str.len().cumsum() // BATCH_CHARS).to_numpy()
+    cuts = [0, *np.flatnonzero(np.diff(piece)) + 1, len(texts)]
+    for i, j in zip(cuts, cuts[1:], strict=False):
+        yield texts.iloc[i:j].tolist()
+
+
 def text_udf(score: Callable[[list[str]], pd.DataFrame], returns: str) -> Callable[..., Column]:
     """A column function that applies ``score`` to texts, about ``BATCH_CHARS`` characters at a time.
 
@@ -28,12 +37,7 @@ def text_udf(score: Callable[[list[str]], pd.DataFrame], returns: str) -> Callab
 
     def run(columns: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for column in columns:
-            texts = column.fillna("")
-            piece = (texts.str.len().cumsum() // BATCH_CHARS).to_numpy()
-            cuts = [0, *np.flatnonzero(np.diff(piece)) + 1, len(texts)]
-            yield pd.concat(
-                [score(texts.iloc[i:j].tolist()) for i, j in zip(cuts, cuts[1:], strict=False)], ignore_index=True
-            )
+            yield pd.concat([score(texts) for texts in batched(column)], ignore_index=True)
 
     let_workers_import()
     return F.pandas_udf(run, returns)
