@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelearn.llm.key_filter import may_hold, summary
 from tablelearn.llm.shingles import mixed, shingle_sets, shingles
 from tablelearn.llm.text_udfs import let_workers_import, text_udf
 from tablelearn.workspace import new_work_dir, read_table, write_and_read
@@ -26,8 +27,6 @@ MIN_CONTAINMENT = 0.75
 HASHES = 32
 #: Shingles of the items in the first size partition, at most; each further one has twice as many.
 FIRST_PARTITION = 16
-#: Bits of the summary of all items' hash values that every task holds: 2 MB.
-FILTER_BITS = 24
 
 
 @functools.cache
@@ -57,10 +56,6 @@ def item_keys(texts: list[str]) -> pd.DataFrame:
     return pd.DataFrame({"partition": partitions, "keys": keys})
 
 
-def _filter_slots(keys: np.ndarray) -> np.ndarray:
-    return keys >> np.uint64(64 - FILTER_BITS)
-
-
 def window_keys(texts: list[str], partitions: list[int], known: np.ndarray) -> pd.DataFrame:
     """Keys of each text's windows that the summary ``known`` does not rule out."""
     values, per_text = shingles(texts)
@@ -82,8 +77,7 @@ def window_keys(texts: list[str], partitions: list[int], known: np.ndarray) -> p
                 same = text[ahead:] == text[:-ahead]
                 window[:-ahead] = np.where(same, np.minimum(window[:-ahead], least[ahead:]), window[:-ahead])
             keys = _keys(window, k, partition)
-            slots = _filter_slots(keys)
-            hit = (known[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
+            hit = may_hold(known, keys)
             owners.append(text[hit])
             found.append(keys[hit])
     owner, key = np.concatenate(owners), np.concatenate(found).view(np.int64)
@@ -115,13 +109,7 @@ def find_contained(docs: DataFrame, items: DataFrame) -> DataFrame:
     index = write_and_read(index.select("item_id", "k.partition", F.explode("k.keys").alias("key")), f"{work}/items")
     partitions = sorted(r.partition for r in index.select("partition").distinct().collect())
 
-    # The summary has a fixed number of bits, whatever the number of items.
-    slot = F.shiftrightunsigned("key", 64 - FILTER_BITS)
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - FILTER_BITS}) % 64 as int))")
-    words = index.groupBy(F.shiftright(slot, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    known = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    known[words["word"].to_numpy(int)] = words["bits"].to_numpy(np.int64).view(np.uint64)
-    shared = docs.sparkSession.sparkContext.broadcast(known)
+    shared = docs.sparkSession.sparkContext.broadcast(summary(index))
 
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).where("text is not null")
     windows = text_udf(lambda texts: window_keys(texts, partitions, shared.value), "keys array<bigint>")
