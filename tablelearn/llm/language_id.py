@@ -102,8 +102,8 @@ def fit(texts: list[str], languages: list[str], seed: int = 1) -> LanguageModel:
 def label_words(model: LanguageModel, texts: list[str]) -> tuple[Words, np.ndarray]:
     """The words of the texts and the probability of each language for every word."""
     words = split_words(texts)
-    if not len(words.starts):
-        return words, np.zeros((0, len(model.languages)))
+    if not len(words.starts) or not model.languages:
+        return words, np.zeros((len(words.starts), len(model.languages)))
     scores = _scores(model.weights, _word_slots(words), slots(trigram_hashes(words), 0, TABLE_BITS), words.starts)
     return words, marginals(scores, words.per_text, model.transitions)[0]
 

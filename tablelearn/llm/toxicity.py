@@ -99,8 +99,8 @@ def _language(model: ToxicityModel, word_slots: np.ndarray, per_text: np.ndarray
 def _texts_with(word_slots: np.ndarray, per_text: np.ndarray, kind: np.ndarray, kinds: int) -> np.ndarray:
     """Number of texts of each kind that hold each table row."""
     out = np.zeros((1 << TABLE_BITS, kinds))
-    for rows, k in zip(np.split(word_slots, np.cumsum(per_text)[:-1]), kind, strict=True):
-        out[np.unique(rows), k] += 1
+    for end, n, k in zip(np.cumsum(per_text), per_text, kind, strict=True):
+        out[np.unique(word_slots[end - n : end]), k] += 1
     return out
 
 
