@@ -1,16 +1,15 @@
 """Groups documents whose sets of five-word shingles are alike, by MinHash with exact confirmation.
 
 One-permutation sketches with densified bins are cut into bands; texts that agree in a band
-share a bucket.  A bucket with m texts proposes fewer than 2m pairs: each text with the
-bucket's least one, a star, and with its neighbour in a random order, which finds links
-between texts that are both too far from the star's centre.  Every proposed pair is confirmed
-on the full shingle sets, and the links are followed to connected components.
+share a bucket.  A bucket with m texts proposes fewer than 2m pairs: first each text with the
+bucket's least one, a star; then texts that turned out too far from the centre with their
+neighbours in a random order.  Every proposed pair is confirmed on the full shingle sets, and
+the links are followed to connected components.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,63 +17,95 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelearn.llm.components import connected_components
+from tablelearn.llm.key_filter import may_match
 from tablelearn.llm.shingles import mixed, one_permutation_sketches, shingle_sets
 from tablelearn.llm.text_udfs import text_udf
 from tablelearn.workspace import new_work_dir, read_table, write_and_read
 
 #: Two texts are linked if this percentage of their shingles taken together is common.
 MIN_PERCENT = 75
-#: Bands and bins of a band: a pair at the limit shares no bucket once in 200,000 times.
-BANDS, BAND_BINS = 32, 4
+#: Bands and bins of a band: a pair at the limit shares no bucket once in 500,000 times.
+BANDS, BAND_BINS = 24, 3
+#: Pairs with a smaller share of equal bins are not compared in full, if both sets have at least
+#: ``SURE_SIZE`` shingles.  A pair at the limit falls below it once in two million times.
+MIN_EQUAL_BINS, SURE_SIZE = 0.5, 300
 #: Texts per random order in a bucket, about; larger buckets are cut into several.
 ORDERED = 1_000
 
+SKETCH = "size long, digest binary, keys array<bigint>, bins binary"
+
 
 def _sketch(texts: list[str]) -> pd.DataFrame:
-    """Size, digest and band keys of each text's shingle set; digest is null for empty sets."""
+    """Size and digest of each text's shingle set, its band keys and a byte of each bin.
+
+    The digest of an empty set is null.
+    """
     sets = shingle_sets(texts)
-    bins = one_permutation_sketches(sets, BANDS * BAND_BINS).reshape(len(sets), BANDS, BAND_BINS)
-    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), bins.shape[:2])
+    bins = one_permutation_sketches(sets, BANDS * BAND_BINS)
+    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(sets), BANDS))
     for i in range(BAND_BINS):
-        keys = mixed(keys + bins[:, :, i])
+        keys = mixed(keys + bins[:, i::BAND_BINS])
     return pd.DataFrame({
         "size": [len(s) for s in sets],
         "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
         "keys": list(keys.view(np.int64)),
+        "bins": [row.tobytes() for row in bins.astype(np.uint8)],
     })
 
 
-def _alike(pairs: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+def _may_be_alike(left: pd.Series, right: pd.Series) -> pd.Series:
+    """Whether enough bins of two sketches are equal."""
+    one, other = (np.frombuffer(b"".join(x), np.uint8).reshape(len(x), BANDS * BAND_BINS) for x in (left, right))
+    return pd.Series((one == other).mean(axis=1) >= MIN_EQUAL_BINS)
+
+
+def _alike(left: pd.Series, right: pd.Series) -> pd.Series:
     """Whether the full shingle sets of two texts reach ``MIN_PERCENT``."""
-    for left, right in pairs:
-        found = []
-        for a, b in zip(left, right, strict=True):
-            one, other = shingle_sets([a, b])
-            common = len(np.intersect1d(one, other, assume_unique=True))
-            found.append(100 * common >= MIN_PERCENT * (len(one) + len(other) - common))
-        yield pd.Series(found, dtype=bool)
-
-
-def _candidates(nodes: DataFrame) -> DataFrame:
-    """Pairs a < b of nodes from the stars and random orders of all buckets."""
-    entries = nodes.select("node", "size", F.explode("keys").alias("key"))
-    buckets = entries.groupBy("key").agg(
-        F.min(F.struct("node", "size")).alias("centre"), F.count("*").alias("members")
-    ).where("members > 1")
-    members = entries.join(buckets, "key")
-    star = members.select("node", "size", F.col("centre.node").alias("other"), F.col("centre.size").alias("other_size"))
+    found = []
+    for texts in zip(left, right, strict=True):
+        one, other = shingle_sets(texts)
+        common = len(np.intersect1d(one, other, assume_unique=True))
+        found.append(100 * common >= MIN_PERCENT * (len(one) + len(other) - common))
+    return pd.Series(found, dtype=bool)
+
+
+def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, path: str) -> DataFrame:
+    """Those of the pairs a, b whose texts are alike, written to ``path``."""
+    side = lambda c: nodes.select(F.col("node").alias(c), F.struct("size", "bins").alias(f"s{c}"))
+    small, large = F.least("sa.size", "sb.size"), F.greatest("sa.size", "sb.size")
+    near = F.pandas_udf(_may_be_alike, "boolean")("sa.bins", "sb.bins")
+    pairs = pairs.distinct().join(side("a"), "a").join(side("b"), "b")
+    pairs = pairs.where(100 * small >= MIN_PERCENT * large).where((small < SURE_SIZE) | near).select("a", "b")
+    pairs = write_and_read(pairs, f"{path}/pairs")
+
+    # Only texts that a pair needs take part in the joins.
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).select(F.xxhash64("node").alias("key"))
+    texts = docs.where(F.col("text").isNotNull()).where(may_match(wanted, F.xxhash64("doc_id")))
+    one, other = (texts.select(F.col("doc_id").alias(c), F.col("text").alias(f"t{c}")) for c in ("a", "b"))
+    alike = F.pandas_udf(_alike, "boolean")("ta", "tb")
+    return write_and_read(pairs.join(one, "a").join(other, "b").where(alike).select("a", "b").distinct(), f"{path}/links")
+
+
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Nodes of every bucket that holds several, with the bucket's size and its least node."""
+    entries = nodes.select("node", F.explode("keys").alias("key"))
+    buckets = entries.groupBy("key").agg(F.min("node").alias("centre"), F.count("*").alias("members"))
+    return entries.join(buckets.where("members > 1"), "key")
+
+
+def _around_strays(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Neighbours in each bucket's random order, unless both are linked with the centre."""
+    linked = links.select(F.col("a").alias("centre"), F.col("b").alias("node"), F.lit(True).alias("linked"))
+    members = members.where("members > 2").join(linked, ["centre", "node"], "left").withColumn(
+        "linked", F.coalesce("linked", F.col("node") == F.col("centre"))
+    )
     part = F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / ORDERED))
     order = Window.partitionBy("key", part).orderBy(F.xxhash64("node", "key"), "node")
-    neighbour = members.where("members > 2").select(
-        "node", "size", F.lead("node").over(order).alias("other"), F.lead("size").over(order).alias("other_size")
-    )
-    fits = 100 * F.least("size", "other_size") >= MIN_PERCENT * F.greatest("size", "other_size")
-    return (
-        star.unionByName(neighbour)
-        .where((F.col("node") != F.col("other")) & fits)
-        .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b"))
-        .distinct()
+    both = members.select(
+        "node", "linked", F.lead("node").over(order).alias("next"), F.lead("linked").over(order).alias("next_linked")
     )
+    pairs = both.where("next is not null and not (linked and next_linked)")
+    return pairs.select(F.least("node", "next").alias("a"), F.greatest("node", "next").alias("b"))
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -87,27 +118,23 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     work = new_work_dir(docs.sparkSession, "near-duplicates")
     docs = docs.select("doc_id", "text")
-    sketches = docs.select("doc_id", text_udf(_sketch, "size long, digest binary, keys array<bigint>")("text").alias("s"))
+    sketches = docs.select("doc_id", text_udf(_sketch, SKETCH)("text").alias("s"))
     sketches = write_and_read(sketches.select("doc_id", "s.*"), f"{work}/sketches")
     known = sketches.where(F.col("digest").isNotNull() & F.col("doc_id").isNotNull())
 
     # Equal sets are one node, named by its least doc_id, so copies cost nothing from here on.
     classes = write_and_read(known.groupBy("digest").agg(F.min("doc_id").alias("node")), f"{work}/classes")
-    first = classes.select("digest", F.col("node").alias("doc_id"))
-    nodes = known.join(first, ["digest", "doc_id"], "left_semi").select(F.col("doc_id").alias("node"), "size", "keys")
-    pairs = write_and_read(_candidates(nodes), f"{work}/pairs")
-
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = docs.where(F.col("text").isNotNull()).join(wanted, "doc_id", "left_semi")
-    texts = write_and_read(texts, f"{work}/texts")
-    compared = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("one")), "a").join(
-        texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b"
-    )
-    links = compared.where(F.pandas_udf(_alike, "boolean")("one", "other")).select("a", "b")
+    nodes = known.withColumnRenamed("doc_id", "node").join(classes, ["digest", "node"], "left_semi")
+
+    members = write_and_read(_shared_buckets(nodes), f"{work}/members")
+    star = members.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b"))
+    links = _confirmed(star, nodes, docs, f"{work}/star")
+    more = _confirmed(_around_strays(members, links), nodes, docs, f"{work}/strays")
+
     # Rows that share a doc_id with different texts belong together.
     same = known.join(classes, "digest").where("doc_id <> node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
-    same = same.join(classes.select(F.col("node").alias("b")).distinct(), "b", "left_semi").select("a", "b")
-    components = connected_components(links.unionByName(same))
+    same = same.join(classes.select(F.col("node").alias("b")), "b", "left_semi").select("a", "b")
+    components = connected_components(links.unionByName(more).unionByName(same))
 
     named = classes.join(components, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component_id")
