@@ -75,18 +75,11 @@ def genre_set(genres: str | Column = "genres") -> Column:
     return F.array_distinct(F.filter(genre_pieces(genres), lambda g: g != F.lit("")))
 
 
-def substrings(text: str | Column) -> Column:
-    """Every distinct substring of a string, the empty one included (counted in characters)."""
+def substrings(text: str | Column, lengths: str | Column) -> Column:
+    """Every distinct substring that has one of the given lengths (counted in characters)."""
     t = _col(text)
-    n = F.length(t)
+    fitting = F.filter(_col(lengths), lambda n: n <= F.length(t))
+    starts = lambda n: F.sequence(F.lit(1), F.length(t) - n + 1)
     return F.array_distinct(
-        F.flatten(
-            F.transform(
-                F.sequence(F.lit(0), n),
-                lambda i: F.transform(
-                    F.sequence(F.lit(0), n - i),
-                    lambda ln: F.substring(t, i + 1, ln),
-                ),
-            )
-        )
+        F.flatten(F.transform(fitting, lambda n: F.transform(starts(n), lambda i: F.substring(t, i, n))))
     )

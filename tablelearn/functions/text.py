@@ -1,21 +1,9 @@
-"""Column expressions and one vectorised helper for message text.
-
-Cleaning and tokenising are built-in Spark expressions.  Bucketing terms the way the
-MLlib ``HashingTF`` stage does (MurmurHash3 x86 32-bit, seed 42, over UTF-8 bytes) has
-no SQL function (SQL ``hash`` treats the trailing bytes differently), so it is an
-Arrow-batched pandas UDF over NumPy arrays.
-"""
+"""Column expressions for message text."""
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 # The 32 ASCII punctuation characters, the same set as Python's string.punctuation:
 # !"#$%&'()*+,-./:;<=>?@[\]^_`{|}~  (Java's \p{Punct} is exactly this set.)
@@ -25,12 +13,7 @@ ASCII_PUNCTUATION_PATTERN = r"\p{Punct}"
 # form feed and carriage return (Java's \s without the Unicode flag).
 TOKEN_SEPARATOR_PATTERN = r"[ \t\n\x0B\f\r]"
 
-# The bucketing UDF ships this module's functions by value, so Python workers need only
-# NumPy and pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# HashingTF's hash seed and the feature count of the spam filter.
-HASH_SEED = 42
+# The feature count of the spam filter.
 DEFAULT_NUM_FEATURES = 13000
 
 
@@ -46,96 +29,3 @@ def strip_punctuation(text: str | Column) -> Column:
 def is_blank(text: str | Column) -> Column:
     """Non-empty text made only of token separators."""
     return _col(text).rlike(f"^{TOKEN_SEPARATOR_PATTERN}+$")
-
-
-_MASK32 = np.uint64(0xFFFFFFFF)
-
-
-def _rotl(x: np.ndarray, r: int) -> np.ndarray:
-    return ((x << np.uint64(r)) | (x >> np.uint64(32 - r))) & _MASK32
-
-
-def _mix_k(k: np.ndarray) -> np.ndarray:
-    k = (k * np.uint64(0xCC9E2D51)) & _MASK32
-    k = _rotl(k, 15)
-    return (k * np.uint64(0x1B873593)) & _MASK32
-
-
-def murmur3_32(tokens: list[bytes], seed: int = HASH_SEED) -> np.ndarray:
-    """MurmurHash3 x86 32-bit of each byte string, as signed 32-bit integers.
-
-    Vectorised over all tokens: one NumPy pass per 4-byte block position.
-    """
-    n = len(tokens)
-    if n == 0:
-        return np.zeros(0, dtype=np.int32)
-    lengths = np.fromiter((len(t) for t in tokens), dtype=np.int64, count=n)
-    starts = np.zeros(n, dtype=np.int64)
-    np.cumsum(lengths[:-1], out=starts[1:])
-    buf = np.frombuffer(b"".join(tokens) + b"\0\0\0\0", dtype=np.uint8).astype(np.uint64)
-    blocks = lengths // 4
-    h = np.full(n, seed & 0xFFFFFFFF, dtype=np.uint64)
-    for j in range(int(blocks.max())):
-        act = np.nonzero(blocks > j)[0]
-        p = starts[act] + 4 * j
-        k = buf[p] | (buf[p + 1] << np.uint64(8)) | (buf[p + 2] << np.uint64(16)) | (buf[p + 3] << np.uint64(24))
-        hh = h[act] ^ _mix_k(k)
-        hh = _rotl(hh, 13)
-        h[act] = (hh * np.uint64(5) + np.uint64(0xE6546B64)) & _MASK32
-    tail = lengths & 3
-    tail_start = starts + blocks * 4
-    k1 = np.zeros(n, dtype=np.uint64)
-    for t in (3, 2, 1):
-        sel = np.nonzero(tail >= t)[0]
-        k1[sel] ^= buf[tail_start[sel] + t - 1] << np.uint64(8 * (t - 1))
-    sel = np.nonzero(tail > 0)[0]
-    h[sel] ^= _mix_k(k1[sel])
-    h ^= lengths.astype(np.uint64)
-    h ^= h >> np.uint64(16)
-    h = (h * np.uint64(0x85EBCA6B)) & _MASK32
-    h ^= h >> np.uint64(13)
-    h = (h * np.uint64(0xC2B2AE35)) & _MASK32
-    h ^= h >> np.uint64(16)
-    return h.astype(np.uint32).view(np.int32)
-
-
-def term_buckets(terms: list[str], num_features: int = DEFAULT_NUM_FEATURES) -> np.ndarray:
-    """Bucket of each term: its hash taken non-negative modulo ``num_features``."""
-    hashed = murmur3_32([t.encode("utf-8", "replace") for t in terms])
-    return np.mod(hashed.astype(np.int64), num_features).astype(np.int32)
-
-
-BUCKET_COUNTS_TYPE = StructType(
-    [
-        StructField("bucket", ArrayType(IntegerType(), False), True),
-        StructField("tf", ArrayType(DoubleType(), False), True),
-    ]
-)
-
-
-def bucket_counts(tokens: str | Column, num_features: int = DEFAULT_NUM_FEATURES) -> Column:
-    """Per row: the non-empty buckets of a token list (ascending) and their token counts.
-
-    A struct of two parallel arrays; ``arrays_zip`` and ``inline`` turn it into rows.
-    """
-
-    @F.pandas_udf(BUCKET_COUNTS_TYPE)
-    def _counts(series: pd.Series) -> pd.DataFrame:
-        sizes = np.fromiter((0 if t is None else len(t) for t in series), dtype=np.int64, count=len(series))
-        flat: list[str] = [tok for t in series if t is not None for tok in t]
-        buckets = term_buckets(flat, num_features)
-        out_b: list[list[int]] = []
-        out_c: list[list[float]] = []
-        pos = 0
-        for size in sizes:
-            if size == 0:
-                out_b.append([])
-                out_c.append([])
-                continue
-            uniq, counts = np.unique(buckets[pos : pos + size], return_counts=True)
-            out_b.append(uniq.tolist())
-            out_c.append(counts.astype(np.float64).tolist())
-            pos += size
-        return pd.DataFrame({"bucket": out_b, "tf": out_c})
-
-    return _counts(_col(tokens))

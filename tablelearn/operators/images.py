@@ -25,9 +25,9 @@ def pixel_columns(n: int = PIXELS, prefix: str = "px") -> list[str]:
     return [f"{prefix}{i}" for i in range(n)]
 
 
-def pack_pixels(df: DataFrame, n: int = PIXELS, name: str = "pixels") -> DataFrame:
-    """``image_id`` and one array of the n pixel values in column order (nulls kept)."""
-    return df.select("image_id", F.array(*[F.col(c) for c in pixel_columns(n)]).alias(name))
+def pack_pixels(df: DataFrame, n: int = PIXELS, name: str = "pixels", keep: tuple[str, ...] = ()) -> DataFrame:
+    """``image_id``, ``keep`` and one array of the n pixel values in column order (nulls kept)."""
+    return df.select("image_id", *keep, F.array(*[F.col(c) for c in pixel_columns(n)]).alias(name))
 
 
 def null_pixels(pixels: str | Column = "pixels") -> Column:

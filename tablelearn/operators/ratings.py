@@ -128,13 +128,16 @@ def substring_genres(movies: DataFrame) -> DataFrame:
     Genre names are the distinct pieces of all genre strings.  A name holds no ``|``, so
     it occurs in a genre string exactly when it occurs inside one of its pieces.  The
     "is a substring of" relation is therefore built once over the distinct pieces (the
-    vocabulary, by generating each piece's substrings and joining them to the names) and
+    vocabulary, by generating each piece's substrings of lengths that names have, and joining
+    them to the names) and
     then joined to the movies on their pieces: equi-joins only, no pairing of every movie
     with every genre.
     """
     pieces = movies.select("movie_id", F.explode(F.array_distinct(genre_pieces("genres"))).alias("piece"))
     vocabulary = pieces.select("piece").distinct()
-    contains = vocabulary.select("piece", F.explode(substrings("piece")).alias("genre")).join(
+    lengths = vocabulary.agg(F.collect_set(F.length("piece")).alias("lengths"))
+    parts = vocabulary.crossJoin(F.broadcast(lengths)).select("piece", F.explode(substrings("piece", "lengths")).alias("genre"))
+    contains = parts.join(
         vocabulary.select(F.col("piece").alias("genre")), "genre"
     )
     return pieces.join(contains, "piece").select("movie_id", "genre").distinct()
@@ -280,7 +283,7 @@ def user_genre_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def approx_genre_raters(ratings: DataFrame, movies: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per exact genre: HyperLogLog++ estimate of the distinct users who rated it."""
-    movie_users = valid_ratings(ratings).select("movie_id", "user_id").distinct()
+    movie_users = valid_ratings(ratings).select("movie_id", "user_id")
     return (
         movie_genres(movies)
         .join(movie_users, "movie_id")

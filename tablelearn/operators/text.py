@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from pyspark import keyword_only
 from pyspark.ml import Transformer
-from pyspark.ml.feature import StopWordsRemover, Tokenizer
+from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.functions.text import DEFAULT_NUM_FEATURES, bucket_counts, strip_punctuation
+from tablelearn.functions.text import DEFAULT_NUM_FEATURES, strip_punctuation
 
 # The four message files and what each one means: (category, is_test).
 MESSAGE_FILES = {
@@ -27,9 +27,6 @@ MESSAGE_FILES = {
     "nospam_testing.txt": ("nospam", True),
 }
 
-# A stop list is a model parameter held on the driver; refuse anything implausibly large.
-MAX_STOP_WORDS = 100_000
-
 
 class TextCleaner(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     """Pipeline stage deleting the 32 ASCII punctuation characters; null text becomes ''.
@@ -80,12 +77,8 @@ def side(is_test: str = "is_test"):
 
 
 def load_stop_words(stop_words: DataFrame, column: str = "word") -> list[str]:
-    """The stop list as a Python list (a model parameter), refusing an unbounded table."""
-    words = stop_words.select(column).filter(F.col(column).isNotNull()).distinct().limit(MAX_STOP_WORDS + 1)
-    values = sorted(r[0] for r in words.collect())
-    if len(values) > MAX_STOP_WORDS:
-        raise ValueError(f"a stop list of more than {MAX_STOP_WORDS} words is not a stop list")
-    return values
+    """The distinct words of a stop list as a Python list: a parameter of the fitted chain."""
+    return sorted(r[0] for r in stop_words.select(column).dropna().distinct().collect())
 
 
 def feature_stages(stop_words: list[str], input_col: str = "sentence") -> list:
@@ -119,9 +112,10 @@ def hashed_counts(
     keep: tuple[str, ...] = ("line_id",),
 ) -> DataFrame:
     """One row per line and non-empty bucket: ``keep`` columns, ``bucket, tf`` (per row, no shuffle)."""
-    counted = df.select(*keep, bucket_counts(tokens_col, num_features).alias("_bc"))
-    return counted.select(*keep, F.inline(F.arrays_zip("_bc.bucket", "_bc.tf"))).select(
-        *keep, F.col("bucket").cast("int").alias("bucket"), F.col("tf").cast("double").alias("tf")
+    hashed = HashingTF(inputCol=tokens_col, outputCol="_tf", numFeatures=num_features).transform(df)
+    vector = hashed.select(*keep, F.unwrap_udt("_tf").alias("_tf"))
+    return vector.select(*keep, F.inline(F.arrays_zip("_tf.indices", "_tf.values"))).select(
+        *keep, F.col("indices").alias("bucket"), F.col("values").alias("tf")
     )
 
 

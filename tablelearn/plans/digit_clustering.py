@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.operators import images as I
 from tablelearn.operators.sampling import keyed_split_flag
-from tablelearn.workspace import new_work_dir, read_table, spread, write_and_read
+from tablelearn.workspace import new_work_dir, read_table, dealt_by_key, write_and_read
 
 log = logging.getLogger("tablelearn.digit_clustering")
 
@@ -50,7 +50,8 @@ def clustering_input(spark: SparkSession, data_dir: str) -> ClusteringInput:
     """
     raw = read_table(spark, data_dir, "digit_pixels")
     packed = I.pack_pixels(raw)
-    kept = spread(I.with_features(packed.filter(I.null_pixels("pixels") == 0)).select("image_id", "features"))
+    kept = I.with_features(packed.filter(I.null_pixels("pixels") == 0)).select("image_id", "features")
+    kept = dealt_by_key(kept, "image_id")
     kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
     kept_rows = kept.count()
     left_out = raw.count() - kept_rows

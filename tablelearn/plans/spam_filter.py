@@ -24,7 +24,7 @@ from tablelearn.operators import evaluation as E
 from tablelearn.operators import text as T
 from tablelearn.operators.sampling import keyed_split_flag
 from tablelearn.plans.text_report import corpus, stop_list
-from tablelearn.workspace import new_work_dir, spread, write_and_read
+from tablelearn.workspace import new_work_dir, dealt_by_key, write_and_read
 
 log = logging.getLogger("tablelearn.spam_filter")
 
@@ -128,7 +128,7 @@ class SplitCorpus:
 
 
 def split_corpus(spark: SparkSession, data_dir: str) -> SplitCorpus:
-    docs = spread(corpus(spark, data_dir))
+    docs = dealt_by_key(corpus(spark, data_dir), "line_id")
     return SplitCorpus(
         training=docs.filter(~F.col("is_test")),
         testing=docs.filter(F.col("is_test")),

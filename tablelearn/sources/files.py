@@ -7,9 +7,9 @@ written under an output folder; valid plus quarantined rows always equal input r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tablelearn.functions.ratings import epoch_to_timestamp, genre_pieces, invalid_rating_reason, title_year
 from tablelearn.operators import images as I
@@ -28,12 +28,9 @@ CSV_OPTIONS = {
 }
 
 
-def pixel_schema(n: int = I.PIXELS) -> StructType:
+def pixel_schema(n: int = I.PIXELS) -> str:
     """``image_id`` then ``px0 … px{n-1}`` as integers."""
-    return StructType(
-        [StructField("image_id", LongType(), True)]
-        + [StructField(c, IntegerType(), True) for c in I.pixel_columns(n)]
-    )
+    return ", ".join(["image_id bigint", *(f"{c} int" for c in I.pixel_columns(n))])
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
@@ -46,14 +43,23 @@ def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
 _READ_NULL_MARK = "\u0001"
 
 
-def read_csv(spark: SparkSession, path: str, schema, header: bool = True) -> DataFrame:
-    """A CSV read with a fixed schema and RFC 4180 quoting; values that do not parse become null."""
+# Holds the raw line of a row with too many or too few fields, or with one that does not parse.
+MALFORMED = "malformed_line"
+
+
+def read_csv(spark: SparkSession, path: str, schema: str, header: bool = True, line_breaks: bool = False) -> DataFrame:
+    """A CSV read with a fixed schema and RFC 4180 quoting, and ``MALFORMED`` as last column.
+
+    Values that do not parse become null.  Fields may only hold line breaks with
+    ``line_breaks``, which makes each file one task; otherwise large files are split.
+    """
     return (
-        spark.read.schema(schema)
+        spark.read.schema(f"{schema}, {MALFORMED} string")
+        .option("columnNameOfCorruptRecord", MALFORMED)
         .options(**CSV_OPTIONS)
         .option("nullValue", _READ_NULL_MARK)
         .option("header", header)
-        .option("multiLine", "true")
+        .option("multiLine", line_breaks)
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
@@ -71,9 +77,14 @@ def read_message_files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
     return out
 
 
+def _malformed(raw: DataFrame) -> Column:
+    """The reason to refuse a row that its file did not hold in full; null for other sources."""
+    return F.when(F.col(MALFORMED).isNotNull(), F.lit("malformed_line")) if MALFORMED in raw.columns else F.lit(None)
+
+
 def split_ratings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows with ``rated_at``, invalid rows with ``reason``)."""
-    tagged = raw.withColumn("reason", invalid_rating_reason("rating"))
+    tagged = raw.withColumn("reason", F.coalesce(invalid_rating_reason("rating"), _malformed(raw)))
     clean = tagged.filter(F.col("reason").isNull()).select(
         "user_id", "movie_id", "rating", epoch_to_timestamp("rated_epoch").alias("rated_at")
     )
@@ -83,9 +94,12 @@ def split_ratings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def ingest_ratings(raw: DataFrame, out_dir: str) -> DataFrame:
     """Writes ``clean`` and ``quarantine`` tables under ``out_dir``; returns the clean table."""
+    raw = raw.persist(StorageLevel.DISK_ONLY)  # both tables come from one pass over the files
     clean, quarantine = split_ratings(raw)
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return write_and_read(clean, f"{out_dir}/clean")
+    clean = write_and_read(clean, f"{out_dir}/clean")
+    raw.unpersist()
+    return clean
 
 
 def ingest_ratings_csv(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
@@ -101,7 +115,9 @@ def ingest_movies(raw: DataFrame, out_dir: str) -> DataFrame:
     counts = raw.filter(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(F.count(F.lit(1)).alias("_rows"))
     tagged = raw.join(counts, "movie_id", "left").withColumn(
         "reason",
-        F.when(F.col("movie_id").isNull(), F.lit("missing_id")).when(F.col("_rows") > 1, F.lit("repeated_id")),
+        F.when(F.col("movie_id").isNull(), F.lit("missing_id"))
+        .when(F.col("_rows") > 1, F.lit("repeated_id"))
+        .otherwise(_malformed(raw)),
     )
     clean = tagged.filter(F.col("reason").isNull()).select(
         "movie_id",
@@ -118,7 +134,7 @@ def ingest_movies(raw: DataFrame, out_dir: str) -> DataFrame:
 
 def ingest_movies_csv(spark: SparkSession, csv_path: str, out_dir: str) -> DataFrame:
     """Reads a catalogue CSV with header, fixed schema and RFC 4180 quoting; writes the clean table."""
-    return ingest_movies(read_csv(spark, csv_path, MOVIES_SCHEMA), out_dir)
+    return ingest_movies(read_csv(spark, csv_path, MOVIES_SCHEMA, line_breaks=True), out_dir)
 
 
 def ingest_pixels(raw: DataFrame, out_dir: str, n: int = I.PIXELS) -> DataFrame:
@@ -126,17 +142,21 @@ def ingest_pixels(raw: DataFrame, out_dir: str, n: int = I.PIXELS) -> DataFrame:
 
     Other rows go to quarantine with their numbers of missing and out-of-range values.
     """
-    packed = I.pack_pixels(raw, n).select(
+    packed = I.pack_pixels(raw.withColumn("_reason", _malformed(raw)), n, keep=("_reason",)).select(
         "image_id",
         "pixels",
+        F.col("_reason").isNotNull().alias("malformed"),
         I.null_pixels("pixels").alias("missing"),
         I.out_of_range_pixels("pixels").alias("out_of_range"),
     )
-    valid = (F.col("missing") == 0) & (F.col("out_of_range") == 0) & F.col("image_id").isNotNull()
-    packed.filter(~valid).select("image_id", "missing", "out_of_range").write.mode("overwrite").parquet(
+    valid = (F.col("missing") == 0) & (F.col("out_of_range") == 0) & F.col("image_id").isNotNull() & ~F.col("malformed")
+    packed = packed.persist(StorageLevel.DISK_ONLY)
+    packed.filter(~valid).select("image_id", "missing", "out_of_range", "malformed").write.mode("overwrite").parquet(
         f"{out_dir}/quarantine"
     )
-    return write_and_read(packed.filter(valid).select("image_id", "pixels"), f"{out_dir}/packed")
+    out = write_and_read(packed.filter(valid).select("image_id", "pixels"), f"{out_dir}/packed")
+    packed.unpersist()
+    return out
 
 
 def ingest_pixels_csv(spark: SparkSession, csv_path: str, out_dir: str, n: int = I.PIXELS) -> DataFrame:

@@ -32,8 +32,10 @@ class KeyedTable:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema("version long, batch_id string").parquet(f"{self.path}/log")
-        except AnalysisException:
-            return None
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
 
     def version(self) -> int | None:
         log = self._log()

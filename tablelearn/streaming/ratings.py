@@ -10,6 +10,8 @@ their own day or title however late they come.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,11 +30,22 @@ def rating_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1
     )
 
 
-def _run(stream: DataFrame, handler, checkpoint_dir: str, name: str) -> StreamingQuery:
-    """Processes everything available now (in several micro-batches) and returns the query."""
+def _run(
+    stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint_dir: str, name: str
+) -> StreamingQuery:
+    """Processes everything available now (in several micro-batches) and returns the query.
+
+    Spark numbers the batches of every checkpoint folder from 0, so the name that ``handle``
+    gets also holds the stream's id: it survives restarts, and no other stream has it.
+    """
+
+    def named(batch: DataFrame, batch_id: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(batch, f"{stream_id}-{batch_id}")
+
     query = (
         stream.writeStream.queryName(name)
-        .foreachBatch(handler)
+        .foreachBatch(named)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -44,11 +57,11 @@ def _run(stream: DataFrame, handler, checkpoint_dir: str, name: str) -> Streamin
 def ingest_rating_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> DataFrame:
     """Validates streamed rating rows into ``clean`` and ``quarantine`` tables; returns ``clean``."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_name: str) -> None:
         batch.persist()
         clean, quarantine = split_ratings(batch)
-        clean.write.mode("overwrite").parquet(f"{table_dir}/clean/batch={batch_id}")
-        quarantine.write.mode("overwrite").parquet(f"{table_dir}/quarantine/batch={batch_id}")
+        clean.write.mode("overwrite").parquet(f"{table_dir}/clean/batch={batch_name}")
+        quarantine.write.mode("overwrite").parquet(f"{table_dir}/quarantine/batch={batch_name}")
         batch.unpersist()
 
     _run(rating_stream(spark, source_dir), handle, checkpoint_dir, "rating_ingest")
@@ -63,8 +76,8 @@ def stream_current_ratings(spark: SparkSession, source_dir: str, table_dir: str,
     """Merges each micro-batch into the current-rating table; returns the table."""
     table = current_ratings_table(spark, table_dir)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_ratings(table, batch, f"stream-{batch_id}")
+    def handle(batch: DataFrame, batch_name: str) -> None:
+        upsert_ratings(table, batch, batch_name)
 
     _run(rating_stream(spark, source_dir), handle, checkpoint_dir, "current_ratings")
     return as_output(table)
@@ -78,8 +91,8 @@ def stream_daily_counts(spark: SparkSession, source_dir: str, table_dir: str, ch
     """Keeps per (UTC day, user) counts and sums; returns per-day ratings, raters and mean."""
     table = day_user_table(spark, table_dir)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(R.day_user_totals(batch), f"stream-{batch_id}")
+    def handle(batch: DataFrame, batch_name: str) -> None:
+        table.merge(R.day_user_totals(batch), batch_name)
 
     _run(rating_stream(spark, source_dir), handle, checkpoint_dir, "daily_counts")
     return R.daily_totals(table.read())
@@ -95,8 +108,8 @@ def stream_top_titles(
     """Keeps per-title counts and sums of streamed ratings joined to a fixed catalogue; top k."""
     table = title_table(spark, table_dir)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(R.title_totals(batch, movies), f"stream-{batch_id}")
+    def handle(batch: DataFrame, batch_name: str) -> None:
+        table.merge(R.title_totals(batch, movies), batch_name)
 
     _run(rating_stream(spark, source_dir), handle, checkpoint_dir, "top_titles")
     return R.top_from_totals(table.read(), k)

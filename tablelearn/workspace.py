@@ -61,6 +61,16 @@ def write_and_read(df: DataFrame, path: str, mode: str = "overwrite") -> DataFra
     return df.sparkSession.read.parquet(path)
 
 
+# Partitions of the rows that a model is fitted on.  Fits may depend on how rows are dealt,
+# so this neither follows the number of cores nor the layout of files; raise it with the data.
+FIT_PARTITIONS = 32
+
+
+def dealt_by_key(df: DataFrame, key: str, partitions: int = FIT_PARTITIONS) -> DataFrame:
+    """Rows dealt by their key into a fixed number of sorted partitions, alike on any cluster."""
+    return df.repartition(partitions, key).sortWithinPartitions(key)
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """Repartitions ``df`` only when it has fewer partitions than the cluster has cores.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tablelearn.operators.sampling import keyed_split, seeded_positions
 from tablelearn.sources import files
 from tablelearn.workspace import read_table
+from tablelearn.workspace import FIT_PARTITIONS, dealt_by_key
 
 
 def test_keyed_split_is_per_pair_and_near_share(spark, sf001):
@@ -67,6 +68,24 @@ def test_ratings_quarantine_reasons(spark, tmp_path):
     assert reasons == ["bad_rating", "missing_key", "missing_key", "nan_rating", "null_rating"]
 
 
+def test_rows_with_missing_or_surplus_fields_go_to_quarantine(spark, tmp_path):
+    (tmp_path / "ratings.csv").write_text("user_id,movie_id,rating,rated_epoch\n1,2,4.0,10\n1,3,4.0,10,99\n1,4,4.0\n")
+    clean = files.ingest_ratings_csv(spark, str(tmp_path / "ratings.csv"), str(tmp_path / "ratings"))
+    assert [r.movie_id for r in clean.collect()] == [2]
+    assert spark.read.parquet(str(tmp_path / "ratings" / "quarantine")).count() == 2
+    (tmp_path / "pixels.csv").write_text("1,0,5,255,0\n2,0,5,255,0,7,7\n3,0,5\n")
+    packed = files.ingest_pixels_csv(spark, str(tmp_path / "pixels.csv"), str(tmp_path / "pixels"), n=4)
+    assert [r.image_id for r in packed.collect()] == [1]
+    refused = spark.read.parquet(str(tmp_path / "pixels" / "quarantine")).collect()
+    assert {r.image_id: r.malformed for r in refused} == {2: True, 3: True}
+
+
+def test_rows_for_a_fit_are_dealt_alike(spark):
+    rows = spark.range(500).withColumn("x", F.col("id") % 7)
+    layouts = [dealt_by_key(rows.repartition(n), "id").rdd.glom().collect() for n in (1, 9)]
+    assert layouts[0] == layouts[1] and len(layouts[0]) == FIT_PARTITIONS
+
+
 def test_pixel_ingest_quarantines_missing_and_out_of_range(spark, tmp_path):
     width = 4
     schema = "image_id long, " + ", ".join(f"px{i} int" for i in range(width))

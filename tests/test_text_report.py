@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import functions as F
 
-from tablelearn.functions.text import term_buckets
 from tablelearn.operators import text as T
 from tablelearn.plans import text_report as Q
 from tests.conftest import assert_same, duck
@@ -57,15 +54,10 @@ def test_hand_sized_tokens(spark):
     assert out[8] == ([""], [""])
 
 
-def test_known_buckets():
-    assert term_buckets(["free", "winner", "café", ""]).tolist() == [8073, 620, 6061, 9372]
-
-
-@settings(max_examples=30, deadline=None)
-@given(st.lists(st.text(max_size=23), min_size=1, max_size=40))
-def test_buckets_equal_hashingtf(terms):
-    tf = HashingTF(numFeatures=13000)
-    assert term_buckets(terms).tolist() == [tf.indexOf(t) for t in terms]
+def test_known_buckets(spark):
+    lines = spark.createDataFrame([(1, ["free", "winner", "free", "café", ""]), (2, [])], "line_id long, filtered array<string>")
+    rows = [tuple(r) for r in T.hashed_counts(lines).collect()]
+    assert sorted(rows) == [(1, 620, 1.0), (1, 6061, 1.0), (1, 8073, 2.0), (1, 9372, 1.0)]
 
 
 def test_tfidf_equals_mllib_idf(spark, sf0001):
