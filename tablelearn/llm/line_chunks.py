@@ -15,40 +15,57 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.llm.text_udfs import let_workers_import, text_udf
+from tablelearn.llm.key_filter import may_hold, may_match, summary
+from tablelearn.llm.text_udfs import text_udf
 from tablelearn.workspace import new_work_dir, read_table, write_and_read
 
 #: Lines under the rolling hash, and one in how many places it cuts.
 WINDOW, DIVISOR = 2, 2
-#: Words from which a line stands alone.  Shorter single lines are never removed.
+#: Words from which a line stands alone.
 LONG_LINE = 40
 
 CHUNK = "struct<start:int,lines:int,hash:bigint,text:string>"
 
 
-def chunks(text: str) -> list[tuple[int, int, int, str]]:
-    """First line, number of lines, hash and text of each removable chunk of a text.
+def _hash(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), signed=True)
 
-    A chunk can be removed if it has several lines with words, or one long line.
-    """
-    lines = text.split("\n")
-    hashes = [int.from_bytes(hashlib.blake2b(x.encode("utf-8", "surrogatepass"), digest_size=8).digest()) for x in lines]
-    sizes = [len(x.split()) for x in lines]
-    out, start = [], 0
+
+def _spans(lines: list[str], sizes: list[int]) -> list[tuple[int, int]]:
+    """First line and end of each chunk."""
+    hashes, out, start = [_hash(x) for x in lines], [], 0
     for i in range(len(lines)):
         last = i + 1 == len(lines)
         alone = sizes[i] >= LONG_LINE or (not last and sizes[i + 1] >= LONG_LINE)
-        rolling = sum(h * 31**k for k, h in enumerate(hashes[max(start, i + 1 - WINDOW) : i + 1]))
+        rolling = sum(h * 31**k for k, h in enumerate(hashes[max(0, i + 1 - WINDOW) : i + 1]))
         if last or alone or (rolling >> 32) % DIVISOR == 0:
-            worded = sum(n > 0 for n in sizes[start : i + 1])
-            if worded > 1 or max(sizes[start : i + 1]) >= LONG_LINE:
-                body = "\n".join(lines[start : i + 1])
-                digest = hashlib.blake2b(body.encode("utf-8", "surrogatepass"), digest_size=8).digest()
-                out.append((start, i + 1 - start, int.from_bytes(digest, signed=True), body))
+            out.append((start, i + 1))
             start = i + 1
     return out
 
 
+def chunks(text: str) -> list[tuple[int, int, int, str]]:
+    """First line, number of lines, hash and compared text of each chunk of a text.
+
+    A chunk is compared by itself if it has several lines with words, or one long line.
+    Less than that may well be common by chance, so it is compared together with the chunk
+    before it, or after it at the start, and never removed from a text that has no other.
+    """
+    lines = text.split("\n")
+    sizes = [len(x.split()) for x in lines]
+    spans, out = _spans(lines, sizes), []
+    for i, (start, end) in enumerate(spans):
+        first, stop = start, end
+        if sum(n > 0 for n in sizes[start:end]) < 2 and max(sizes[start:end]) < LONG_LINE:
+            if len(spans) == 1:
+                continue
+            first, stop = (spans[i - 1][0], end) if i else (start, spans[1][1])
+        # What is only compared stays apart from what would be removed.
+        body = "\x1e".join("\n".join(part) for part in (lines[first:start], lines[start:end], lines[end:stop]))
+        out.append((start, end - start, _hash(body), body))
+    return out
+
+
 def _without(texts: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.Series:
     """The texts without the given runs of lines; null if no line is left."""
     out = []
@@ -74,31 +91,43 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     work = new_work_dir(docs.sparkSession, "line-chunks")
     row = F.xxhash64("doc_id", "text")
 
+    def hashes(texts: list[str]) -> pd.DataFrame:
+        return pd.DataFrame({"hashes": [[c[2] for c in chunks(t)] for t in texts]})
+
+    counted = docs.select(F.explode(text_udf(hashes, "hashes array<bigint>")("text")["hashes"]).alias("key"))
+    repeated = write_and_read(counted.groupBy("key").count().where("count > 1").select("key"), f"{work}/repeated")
+    shared = docs.sparkSession.sparkContext.broadcast(summary(repeated))
+
     def cut(texts: list[str]) -> pd.DataFrame:
-        return pd.DataFrame({"chunks": [chunks(t) for t in texts]})
+        known = lambda c: may_hold(shared.value, np.array([c[2]]))[0]
+        return pd.DataFrame({"chunks": [[c for c in chunks(t) if known(c)] for t in texts]})
 
+    # Only chunks whose hash may be repeated carry their text from here on.
     found = docs.select("doc_id", row.alias("row"), text_udf(cut, f"chunks array<{CHUNK}>")("text").alias("cut"))
-    found = write_and_read(found.select("doc_id", "row", F.inline("cut.chunks")), f"{work}/chunks")
-    repeated = found.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
-    suspects = found.join(write_and_read(repeated, f"{work}/repeated"), "hash", "left_semi")
-    suspects = suspects.select("hash", "text", F.struct("doc_id", "row", "start").alias("place"), "lines")
-    firsts = suspects.groupBy("hash", "text").agg(F.min("place").alias("first")).withColumnRenamed("text", "kept")
-    later = suspects.join(firsts, "hash").where("text = kept and place <> first").select("place", "lines").distinct()
+    found = found.select("doc_id", "row", F.inline("cut.chunks"))
+    found = found.select("hash", "text", F.struct("doc_id", "row", "start").alias("place"), "lines")
+    suspects = write_and_read(found, f"{work}/suspects")
+    firsts = suspects.groupBy("hash").agg(F.min(F.struct("place", "text")).alias("first"))
+    # Chunks that only share the hash, not the bytes, of the first one stay.
+    later = suspects.join(firsts.hint("merge"), "hash").where("text = first.text and place <> first.place")
+    later = later.select("place", "lines").distinct()
     runs = later.groupBy("place.row", "place.doc_id").agg(
         F.collect_list("place.start").alias("starts"), F.collect_list("lines").alias("lengths")
     )
     runs = write_and_read(runs, f"{work}/runs")
 
-    let_workers_import()
+    # Only texts that may lose lines take part in the join.
     packed = docs.drop("lines_removed").select(F.struct("*").alias("doc"), row.alias("row"))
-    same = (packed["row"] == runs["row"]) & packed["doc.doc_id"].eqNullSafe(runs["doc_id"])
+    maybe = may_match(runs.select(F.col("row").alias("key")), F.col("row"))
+    suspected = packed.where(maybe)
+    same = (suspected["row"] == runs["row"]) & suspected["doc.doc_id"].eqNullSafe(runs["doc_id"])
     shortened = F.pandas_udf(_without, "string")("doc.text", "starts", "lengths")
     removed = F.coalesce(F.aggregate("lengths", F.lit(0), lambda total, n: total + n), F.lit(0))
-    return (
-        packed.join(runs, same, "left")
-        .select(F.col("doc").withField("text", shortened).alias("doc"), removed.alias("lines_removed"))
-        .select("doc.*", "lines_removed")
+    cut_out = suspected.join(runs.hint("merge"), same, "left").select(
+        F.col("doc").withField("text", shortened).alias("doc"), removed.alias("lines_removed")
     )
+    whole = packed.where(~maybe).select("doc", F.lit(0).alias("lines_removed"))
+    return whole.unionByName(cut_out).select("doc.*", "lines_removed")
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
