@@ -552,3 +552,19 @@ def top_from_totals(totals: DataFrame, k: int = 10) -> DataFrame:
     order = [F.col("count_ratings").desc(), F.col("average_rating").desc(), F.col("title").asc()]
     top = stats.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "title", "count_ratings", "average_rating")
+
+
+def yearly_star_shares(ratings: DataFrame) -> DataFrame:
+    """Per UTC year with a valid rating and each of the ten star values: its ratings and share."""
+    counts = (
+        valid_ratings(ratings)
+        .where(F.col("rated_epoch").isNotNull())
+        .groupBy(F.year(utc_day("rated_epoch")).alias("year"), F.col("rating").alias("stars"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    values = F.explode(F.array(*[F.lit(i / 2) for i in range(1, 11)])).alias("stars")
+    years = counts.groupBy("year").agg(F.sum("n").alias("total")).select("year", "total", values)
+    ratings_of = F.coalesce("n", F.lit(0))
+    return years.join(counts, ["year", "stars"], "left").select(
+        "year", "stars", ratings_of.alias("ratings"), (ratings_of / F.col("total")).alias("share")
+    )

@@ -194,6 +194,11 @@ def with_rated_at(df: DataFrame) -> DataFrame:
     return df.select(*cols, F.timestamp_seconds("rated_epoch").alias("rated_at"))
 
 
+def rating_scale_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year of rating and star value: its share, to see whether raters' use of the scale moved."""
+    return R.yearly_star_shares(read_table(spark, data_dir, "movie_ratings"))
+
+
 # --- Reference SQL (DuckDB dialect) over tables movie_ratings and movies -------------
 
 # Valid ratings: not null, not NaN, 0.5 to 5.0 in steps of one half.
@@ -400,3 +405,14 @@ FROM movie_ratings
 UNION ALL
 SELECT 'rated_epoch', count(*) FILTER (WHERE rated_epoch IS NULL), 0, 0 FROM movie_ratings
 """
+
+RATING_SCALE_DRIFT_SQL = f"""
+WITH {VALID_RATINGS_SQL},
+v AS (SELECT CAST(date_part('year', make_timestamp(rated_epoch * 1000000)) AS INTEGER) AS year, rating
+      FROM valid WHERE rated_epoch IS NOT NULL),
+stars AS (SELECT i / 2.0::DOUBLE AS stars FROM range(1, 11) t(i)),
+totals AS (SELECT year, count(*) AS total FROM v GROUP BY year)
+SELECT t.year, s.stars, count(v.rating) AS ratings, count(v.rating) / any_value(t.total)::DOUBLE AS share
+FROM totals t CROSS JOIN stars s LEFT JOIN v ON v.year = t.year AND v.rating = s.stars
+GROUP BY t.year, s.stars
+"""

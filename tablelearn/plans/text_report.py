@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tablelearn.functions.text import is_blank
 from tablelearn.operators import text as T
 from tablelearn.operators.sampling import seeded_order
+from tablelearn.sources.files import read_message_files
 from tablelearn.workspace import new_work_dir, read_table, spread, write_and_read
 
 
@@ -21,6 +22,13 @@ def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.label_corpus(read_table(spark, data_dir, "sms_lines"))[0]
 
 
+def corpus_of_text_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus ``sentence, category, is_test`` of the four plain text files in a folder."""
+    lines = read_message_files(spark, {name: f"{folder}/{name}" for name in T.MESSAGE_FILES})
+    labelled, _ = T.label_corpus(lines.withColumn("line_id", F.lit(None).cast("long")))
+    return labelled.select("sentence", "category", "is_test")
+
+
 def stop_list(spark: SparkSession, data_dir: str) -> list[str]:
     return T.load_stop_words(read_table(spark, data_dir, "stop_words"))
 

@@ -63,7 +63,7 @@ def write_and_read(df: DataFrame, path: str, mode: str = "overwrite") -> DataFra
 
 # Partitions of the rows that a model is fitted on.  Fits may depend on how rows are dealt,
 # so this neither follows the number of cores nor the layout of files; raise it with the data.
-FIT_PARTITIONS = 32
+FIT_PARTITIONS = 8
 
 
 def dealt_by_key(df: DataFrame, key: str, partitions: int = FIT_PARTITIONS) -> DataFrame:
