@@ -32,6 +32,7 @@ CASES = [
     (Q.first_movies_user_lists, Q.FIRST_MOVIES_USER_LISTS_SQL),
     (Q.ratings_exact_duplicates, Q.RATINGS_EXACT_DUPLICATES_SQL),
     (Q.ratings_missing_counts, Q.RATINGS_MISSING_COUNTS_SQL),
+    (Q.rating_scale_drift, Q.RATING_SCALE_DRIFT_SQL),
 ]
 
 
