@@ -12,10 +12,11 @@ from __future__ import annotations
 import functools
 import os
 import re
+from collections import deque
 from itertools import chain
 from typing import NamedTuple
 
-import ahocorasick
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,9 +30,11 @@ FILE = "piece_bpe_32k.model"
 BLANK = "▁"
 #: Stands for a BLANK that the text itself holds, which only bytes can tell from a blank.
 _WRITTEN_BLANK = "\udc81"
-#: Encoded words kept by a worker.
-CACHED_WORDS = 400_000
+#: Encoded words, and pairs of neighbouring pieces, kept by a worker at most.
+CACHED_WORDS = 150_000
 _NEVER = float("-inf")
+#: Score of a character that no piece holds.
+_UNKNOWN = -1e6
 
 
 class Vocabulary(NamedTuple):
@@ -55,22 +58,54 @@ def read_vocabulary(path: str, merged: bool = True) -> Vocabulary:
     return Vocabulary(tuple(map(piece, ids)), tuple(map(model.get_score, ids)), merged)
 
 
+class Automaton:
+    """Aho-Corasick automaton: ``ending`` lists, for each state, the words that end there, longest first."""
+
+    def __init__(self, words: set[str]) -> None:
+        self.following: list[dict[str, int]] = [{}]
+        self.ending: list[tuple[str, ...]] = [()]
+        for word in words:
+            state = 0
+            for character in word:
+                if character not in self.following[state]:
+                    self.following[state][character] = len(self.following)
+                    self.following.append({})
+                    self.ending.append(())
+                state = self.following[state][character]
+            self.ending[state] = (word,)
+        self.shorter = [0] * len(self.following)  # state of the longest proper suffix
+        queue = deque(self.following[0].values())
+        while queue:
+            state = queue.popleft()
+            self.ending[state] += self.ending[self.shorter[state]]
+            for character, child in self.following[state].items():
+                self.shorter[child] = self.follow(self.shorter[state], character)
+                queue.append(child)
+
+    def follow(self, state: int, character: str) -> int:
+        """The state after one more character: of the longest suffix that begins a word."""
+        child = self.following[state].get(character)
+        while child is None and state:
+            state = self.shorter[state]
+            child = self.following[state].get(character)
+        return child or 0
+
+
 class Coder:
     """Encoder and decoder of one vocabulary, with the words encoded so far."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self.pieces = vocabulary.pieces
+        pieces = vocabulary.pieces
         self.merged = vocabulary.merged
-        self.ids = {p: i for i, p in enumerate(self.pieces) if p is not None}
-        self.scores = {p: s for p, s in zip(self.pieces, vocabulary.scores, strict=True) if isinstance(p, str)}
-        self.automaton = ahocorasick.Automaton()
-        for piece in {*self.scores, *chain.from_iterable(self.scores)}:
-            self.automaton.add_word(piece, piece)
-        self.automaton.make_automaton()
+        self.scores = {p: s for p, s in zip(pieces, vocabulary.scores, strict=True) if isinstance(p, str)}
+        self.raw = [p.replace(BLANK, " ").encode() if isinstance(p, str) else p or b"" for p in pieces]
+        self.bytes = {p: i for i, p in enumerate(pieces) if isinstance(p, bytes)}
+        self.ids = {p: np.int32(i).tobytes() for i, p in enumerate(pieces) if isinstance(p, str)}
+        self.automaton = Automaton({*self.scores, *chain.from_iterable(self.scores)})
         # Texts are cut where no piece can reach across: before blanks that follow other characters.
         crossing = any(re.search(f"[^{BLANK}]{BLANK}", p) for p in self.scores)
         self.units = re.compile(".+" if crossing else f"{BLANK}*[^{BLANK}]+|{BLANK}+", re.DOTALL)
-        self.cache: dict[str, list[int]] = {}
+        self.cache: dict[str, bytes] = {}  # ids as 32-bit integers
         self.edges, self.apart = functools.cache(self._edges), functools.cache(self._apart)
 
     def _edges(self, piece: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]]:
@@ -103,50 +138,70 @@ class Coder:
                     return False
         return True
 
-    def _encode_unit(self, text: str) -> list[int]:
-        ending: list[list[str]] = [[] for _ in text]
-        for end, piece in self.automaton.iter(text):
-            ending[end].append(piece)
-        last, total = [""] + [None] * len(text), [0.0] * (len(text) + 1)
-        for i, pieces in enumerate(ending, 1):
-            for piece in pieces or [text[i - 1]]:
-                start = i - len(piece)
-                before = last[start]
-                if before is None or (self.merged and before and not self.apart(before, piece)):
-                    continue
-                score = total[start] + self.scores.get(piece, -1e6)
-                if last[i] is None or score > total[i]:
-                    last[i], total[i] = piece, score
-        found, i = [], len(text)
-        while i:
-            found.append(last[i])
-            i -= len(last[i])
-        return [x for piece in reversed(found) for x in self._ids(piece)]
-
-    def _ids(self, piece: str) -> list[int]:
-        if piece in self.ids:
-            return [self.ids[piece]]
-        raw = BLANK if piece == _WRITTEN_BLANK else piece
-        return [self.ids[bytes([b])] for b in raw.encode("utf-8", "surrogatepass")]
-
-    def encode(self, text: str) -> list[int]:
-        """Piece ids of a text; none for an empty one."""
-        if not text:
-            return []
+    def _encode_units(self, units: list[str]) -> None:
+        """Encodes sorted units into the cache; each goes on from what it shares with the one before.
+
+        For every place in a unit, the lists hold the automaton's state, the last piece of the
+        best encoding up to there and its score.
+        """
+        follow, ending, ids = self.automaton.follow, self.automaton.ending, self.ids
+        states, last, totals, before = [0], [""], [0.0], ""
+        for unit in units:
+            same = 0
+            for a, b in zip(before, unit, strict=False):
+                if a != b:
+                    break
+                same += 1
+            del states[same + 1 :], last[same + 1 :], totals[same + 1 :]
+            for end in range(same + 1, len(unit) + 1):
+                state = follow(states[-1], unit[end - 1])
+                best = self._best_last(ending[state], last, totals, end)
+                states.append(state)
+                last.append(best or unit[end - 1])  # a character that no piece holds stands alone
+                if not best:
+                    totals.append(totals[-1] + _UNKNOWN)
+            found, i = [], len(unit)
+            while i:
+                piece = last[i]
+                found.append(ids.get(piece) or self._byte_ids(piece))
+                i -= len(piece)
+            found.reverse()
+            self.cache[unit] = b"".join(found)
+            before = unit
+
+    def _best_last(self, pieces: tuple[str, ...], last: list[str], totals: list[float], end: int) -> str:
+        """The best of the pieces that end at a place, whose score joins ``totals``; empty for none."""
+        if self.merged:
+            # Only one piece can come last, so the first that fits is the best.
+            for piece in pieces:
+                previous = last[end - len(piece)]
+                if not previous or self.apart(previous, piece):
+                    totals.append(0.0)
+                    return piece
+            return ""
+        options = [(totals[end - len(p)] + self.scores.get(p, _UNKNOWN), p) for p in pieces]
+        if options:
+            totals.append(max(options)[0])
+        return max(options)[1] if options else ""
+
+    def _byte_ids(self, character: str) -> bytes:
+        raw = BLANK if character == _WRITTEN_BLANK else character
+        return np.array([self.bytes[bytes([b])] for b in raw.encode("utf-8", "surrogatepass")], np.int32).tobytes()
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Piece ids of each text; none for an empty one."""
         if len(self.cache) > CACHED_WORDS:
             self.cache.clear()
-        units = self.units.findall(BLANK + text.replace(BLANK, _WRITTEN_BLANK).replace(" ", BLANK))
-        for unit in units:
-            if unit not in self.cache:
-                self.cache[unit] = self._encode_unit(unit)
-        return list(chain.from_iterable(map(self.cache.__getitem__, units)))
-
-    def decode(self, ids: list[int]) -> str:
+        if self.apart.cache_info().currsize > CACHED_WORDS:
+            self.apart.cache_clear()
+        marked = (BLANK + t.replace(BLANK, _WRITTEN_BLANK).replace(" ", BLANK) if t else "" for t in texts)
+        units = [self.units.findall(t) for t in marked]
+        self._encode_units(sorted({u for own in units for u in own if u not in self.cache}))
+        return [np.frombuffer(b"".join(map(self.cache.__getitem__, own)), np.int32) for own in units]
+
+    def decode(self, ids: np.ndarray) -> str:
         """The text that ``encode`` made the ids of."""
-        raw = b"".join(
-            p if isinstance(p, bytes) else p.replace(BLANK, " ").encode() for p in map(self.pieces.__getitem__, ids) if p
-        )
-        return raw.decode("utf-8", "replace")[1:]
+        return b"".join(map(self.raw.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
 @functools.lru_cache(maxsize=1)
@@ -159,7 +214,7 @@ def encode_texts(spark: SparkSession, vocabulary: Vocabulary, text: str) -> Colu
     shared = spark.sparkContext.broadcast(vocabulary)
 
     def encode(texts: list[str]) -> pd.DataFrame:
-        return pd.DataFrame({"ids": [coder(shared.value).encode(t) for t in texts]})
+        return pd.DataFrame({"ids": coder(shared.value).encode(texts)})
 
     return F.when(F.col(text).isNotNull(), text_udf(encode, "ids array<int>")(text)["ids"])
 
@@ -182,12 +237,19 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ``restored`` says whether decoding gives the text back.  All three are null for a null
     text; an empty text has no pieces.  Repeated rows stay repeated; other columns are ignored.
     """
-    spark = docs.sparkSession
-    encoded = docs.select("doc_id", "text", encode_texts(spark, vocabulary, "text").alias("piece_ids"))
-    restored = decode_ids(spark, vocabulary, "piece_ids") == F.col("text")
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def encode(texts: list[str]) -> pd.DataFrame:
+        own = coder(shared.value)
+        ids = own.encode(texts)
+        return pd.DataFrame({"ids": ids, "restored": [own.decode(i) == t for i, t in zip(ids, texts, strict=True)]})
+
+    # One function does both, so that a task needs one Python worker with one automaton.
+    coded = text_udf(encode, "ids array<int>, restored boolean")("text")
+    encoded = docs.select("doc_id", F.when(F.col("text").isNotNull(), coded).alias("coded"))
     return encoded.select(
-        "doc_id", F.when(F.col("piece_ids").isNotNull(), F.size("piece_ids")).alias("n_pieces"), "piece_ids",
-        restored.alias("restored"),
+        "doc_id", F.when(F.col("coded").isNotNull(), F.size("coded.ids")).alias("n_pieces"),
+        F.col("coded.ids").alias("piece_ids"), F.col("coded.restored").alias("restored"),
     )
 
 
