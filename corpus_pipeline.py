@@ -36,12 +36,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 
     ``n_chars`` follows the new text.
     """
-    columns = docs.columns
-    packed = docs.select("doc_id", "text", F.struct("*").alias("doc"))
-    shortened = line_chunks.remove_repeated_chunks(packed).where("text is not null")
-    return shortened.select(
-        F.col("doc").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long")).alias("doc")
-    ).select("doc.*").select(*columns)
+    shortened = line_chunks.remove_repeated_chunks(docs).where("text is not null")
+    return shortened.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
