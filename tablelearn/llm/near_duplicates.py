@@ -1,19 +1,21 @@
 """Groups documents whose sets of five-word shingles are alike, by MinHash with exact confirmation.
 
 One-permutation sketches with densified bins are cut into bands; texts that agree in a band
-share a bucket.  A bucket with m texts proposes fewer than 2m pairs: first each text with the
-bucket's least one, a star; then texts that turned out too far from the centre with their
-neighbours in a random order.  Every proposed pair is confirmed on the full shingle sets, and
-the links are followed to connected components.
+share a bucket.  Each text is first compared with its bucket's centre, the text nearest to the
+bucket's most common bins, which ties most copies to their original.  Then all pairs of a
+bucket that no links connect yet are compared, by their sketches first, so every pair of a
+bucket is either connected or compared.  Every pair that may be alike is confirmed on the full
+shingle sets, and the links are followed to connected components.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.llm.components import connected_components
@@ -29,8 +31,13 @@ BANDS, BAND_BINS = 24, 3
 #: Pairs with a smaller share of equal bins are not compared in full, if both sets have at least
 #: ``SURE_SIZE`` shingles.  A pair at the limit falls below it once in two million times.
 MIN_EQUAL_BINS, SURE_SIZE = 0.5, 300
-#: Texts per random order in a bucket, about; larger buckets are cut into several.
-ORDERED = 1_000
+#: The same for smaller sets where many pairs are open.  A pair at the limit has a share of 0.75
+#: with a standard deviation of 0.063 at most, so it lies over six deviations above.
+MIN_EQUAL_BINS_SMALL = 1 / 3
+#: Texts, about, that a bucket's most common bins are taken from.
+PROFILED = 64
+#: Texts, about, on each side of a block of pairs; larger buckets make several blocks.
+BLOCK = 500
 
 SKETCH = "size long, digest binary, keys array<bigint>, bins binary"
 
@@ -53,10 +60,44 @@ def _sketch(texts: list[str]) -> pd.DataFrame:
     })
 
 
-def _may_be_alike(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Whether enough bins of two sketches are equal."""
-    one, other = (np.frombuffer(b"".join(x), np.uint8).reshape(len(x), BANDS * BAND_BINS) for x in (left, right))
-    return pd.Series((one == other).mean(axis=1) >= MIN_EQUAL_BINS)
+def _stacked(bins: Iterable[bytes]) -> np.ndarray:
+    """Sketches as rows of bytes."""
+    return np.frombuffer(b"".join(bins), np.uint8).reshape(-1, BANDS * BAND_BINS)
+
+
+def _equal_bins(left: pd.Series, right: pd.Series) -> pd.Series:
+    """The share of equal bins of two sketches."""
+    return pd.Series((_stacked(left) == _stacked(right)).mean(axis=1))
+
+
+def _common_bins(buckets: pd.Series) -> pd.Series:
+    """The most common value of each bin in lists of sketches."""
+    out = []
+    for bins in buckets:
+        rows = _stacked(bins)
+        counts = np.zeros((rows.shape[1], 256), np.int32)
+        np.add.at(counts, (np.arange(rows.shape[1]), rows), 1)
+        out.append(counts.argmax(axis=1).astype(np.uint8).tobytes())
+    return pd.Series(out, dtype=object)
+
+
+def _open_pairs(first: pd.Series, second: pd.Series, components: pd.Series, sizes: pd.Series, bins: pd.Series) -> pd.Series:
+    """Places of the pairs in each block that may be alike and lie in different components.
+
+    ``first`` and ``second`` tell which side of the block a text is on, or both.
+    """
+    out = []
+    for one, other, component, size, sketches in zip(first, second, components, sizes, bins, strict=True):
+        rows, (i, j) = _stacked(sketches), (np.flatnonzero(x) for x in (one, other))
+        small, large = np.minimum.outer(size[i], size[j]), np.maximum.outer(size[i], size[j])
+        equal = np.zeros(small.shape, np.uint8)
+        for left, right in zip(rows[i].T, rows[j].T, strict=True):
+            equal += left[:, None] == right
+        near = equal >= np.where(small < SURE_SIZE, MIN_EQUAL_BINS_SMALL, MIN_EQUAL_BINS) * rows.shape[1]
+        near &= (100 * small >= MIN_PERCENT * large) & (component[i][:, None] != component[j])
+        x, y = np.nonzero(near)
+        out.append([{"a": a, "b": b} for a, b in zip(i[x].tolist(), j[y].tolist(), strict=True)])
+    return pd.Series(out, dtype=object)
 
 
 def _alike(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -73,7 +114,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, path: str) -
     """Those of the pairs a, b whose texts are alike, written to ``path``."""
     side = lambda c: nodes.select(F.col("node").alias(c), F.struct("size", "bins").alias(f"s{c}"))
     small, large = F.least("sa.size", "sb.size"), F.greatest("sa.size", "sb.size")
-    near = F.pandas_udf(_may_be_alike, "boolean")("sa.bins", "sb.bins")
+    near = F.pandas_udf(_equal_bins, "double")("sa.bins", "sb.bins") >= MIN_EQUAL_BINS
     pairs = pairs.distinct().join(side("a"), "a").join(side("b"), "b")
     pairs = pairs.where(100 * small >= MIN_PERCENT * large).where((small < SURE_SIZE) | near).select("a", "b")
     pairs = write_and_read(pairs, f"{path}/pairs")
@@ -86,26 +127,50 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, path: str) -
     return write_and_read(pairs.join(one, "a").join(other, "b").where(alike).select("a", "b").distinct(), f"{path}/links")
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """Nodes of every bucket that holds several, with the bucket's size and its least node."""
-    entries = nodes.select("node", F.explode("keys").alias("key"))
-    buckets = entries.groupBy("key").agg(F.min("node").alias("centre"), F.count("*").alias("members"))
-    return entries.join(buckets.where("members > 1"), "key")
+def _with_centres(members: DataFrame) -> DataFrame:
+    """Each text of a bucket with the bucket's centre, as pairs a, b."""
+    sampled = F.pmod(F.xxhash64("node", "key"), F.ceil(F.col("members") / PROFILED)) == 0
+    common = members.where(sampled).groupBy("key").agg(F.collect_list("bins").alias("lists"))
+    common = common.select("key", F.pandas_udf(_common_bins, "binary")("lists").alias("common"))
+    near = members.join(common, "key").select("key", "node", F.pandas_udf(_equal_bins, "double")("bins", "common").alias("near"))
+    centres = near.groupBy("key").agg(F.max_by("node", F.struct("near", "node")).alias("centre"))
+    pairs = members.join(centres, "key").where("node <> centre")
+    return pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
+
 
+def _unconnected(members: DataFrame, components: DataFrame, path: str) -> DataFrame:
+    """All pairs a, b of a bucket that may be alike and that no links connect.
 
-def _around_strays(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Neighbours in each bucket's random order, unless both are linked with the centre."""
-    linked = links.select(F.col("a").alias("centre"), F.col("b").alias("node"), F.lit(True).alias("linked"))
-    members = members.where("members > 2").join(linked, ["centre", "node"], "left").withColumn(
-        "linked", F.coalesce("linked", F.col("node") == F.col("centre"))
+    A bucket's largest component is not compared with itself.  It and the rest are dealt into
+    chunks, and each pair of chunks is a block, so no task holds a large bucket.
+    """
+    members = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members = write_and_read(members, f"{path}/members")
+    sizes = members.groupBy("key", "component").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"))
+    chunks = lambda n: F.ceil(n / BLOCK).cast("int")
+    sizes = sizes.where("n > main.n").select(
+        "key", F.col("main.component").alias("main"),
+        chunks(F.col("n") - F.col("main.n")).alias("rest_chunks"), chunks(F.col("main.n")).alias("main_chunks"),
+    )
+    spot, is_main = F.xxhash64("node", "key"), F.col("component") == F.col("main")
+    chunk = F.when(is_main, F.col("rest_chunks") + F.pmod(spot, "main_chunks")).otherwise(F.pmod(spot, "rest_chunks"))
+    others = F.col("rest_chunks") + F.when(is_main, 0).otherwise(F.col("main_chunks"))
+    dealt = members.join(sizes, "key").withColumn("chunk", chunk.cast("int")).select(
+        "key", "chunk", F.explode(F.sequence(F.lit(0), (others - 1).cast("int"))).alias("other"),
+        "node", F.xxhash64("component").alias("component"), "size", "bins",
     )
-    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / ORDERED))
-    order = Window.partitionBy("key", part).orderBy(F.xxhash64("node", "key"), "node")
-    both = members.select(
-        "node", "linked", F.lead("node").over(order).alias("next"), F.lead("linked").over(order).alias("next_linked")
+    low, high = F.least("chunk", "other"), F.greatest("chunk", "other")
+    text = F.struct("node", (F.col("chunk") == low).alias("first"), (F.col("chunk") == high).alias("second"), "component", "size", "bins")
+    blocks = dealt.groupBy("key", low.alias("low"), high.alias("high")).agg(F.collect_list(text).alias("texts"))
+    places = F.pandas_udf(_open_pairs, "array<struct<a:int,b:int>>")(
+        *(F.col(f"texts.{c}") for c in ("first", "second", "component", "size", "bins"))
     )
-    pairs = both.where("next is not null and not (linked and next_linked)")
-    return pairs.select(F.least("node", "next").alias("a"), F.greatest("node", "next").alias("b"))
+    found = blocks.select(F.col("texts.node").alias("nodes"), places.alias("places"))
+    found = found.select(F.explode(F.transform("places", lambda p: F.struct(
+        F.get("nodes", p["a"]).alias("a"), F.get("nodes", p["b"]).alias("b")
+    ))).alias("pair"))
+    return found.select(F.least("pair.a", "pair.b").alias("a"), F.greatest("pair.a", "pair.b").alias("b"))
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -126,15 +191,20 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     classes = write_and_read(known.groupBy("digest").agg(F.min("doc_id").alias("node")), f"{work}/classes")
     nodes = known.withColumnRenamed("doc_id", "node").join(classes, ["digest", "node"], "left_semi")
 
-    members = write_and_read(_shared_buckets(nodes), f"{work}/members")
-    star = members.where("node <> centre").select(F.col("centre").alias("a"), F.col("node").alias("b"))
-    links = _confirmed(star, nodes, docs, f"{work}/star")
-    more = _confirmed(_around_strays(members, links), nodes, docs, f"{work}/strays")
-
     # Rows that share a doc_id with different texts belong together.
     same = known.join(classes, "digest").where("doc_id <> node").select(F.col("node").alias("a"), F.col("doc_id").alias("b"))
     same = same.join(classes.select(F.col("node").alias("b")), "b", "left_semi").select("a", "b")
-    components = connected_components(links.unionByName(more).unionByName(same))
+
+    entries = nodes.select("node", F.explode("keys").alias("key"))
+    buckets = entries.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("members"))
+    buckets = write_and_read(buckets.where("members > 1"), f"{work}/buckets")
+    crowded = entries.join(buckets.where("members > 2").select("key", "members"), "key")
+    crowded = write_and_read(crowded.join(nodes.select("node", "size", "bins"), "node"), f"{work}/crowded")
+    pairs = buckets.where("members = 2 and a <> b").select("a", "b").unionByName(_with_centres(crowded))
+    links = _confirmed(pairs, nodes, docs, f"{work}/centres").unionByName(same)
+    components = connected_components(links)
+    more = _confirmed(_unconnected(crowded, components, f"{work}/open"), nodes, docs, f"{work}/others")
+    components = connected_components(more.unionByName(components.select(F.col("component").alias("a"), F.col("node").alias("b"))))
 
     named = classes.join(components, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component_id")

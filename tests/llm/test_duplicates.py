@@ -45,6 +45,40 @@ def test_groups_equal_those_of_all_pairs(spark):
             assert (r.n_shingles, r.component_id, r.kept) == wanted, r
 
 
+def test_copies_that_only_resemble_their_original_share_its_group(spark):
+    """A thousand copies, each with another tenth replaced, around an original in the middle."""
+    rng = random.Random(8)
+    words = prose(rng, 304).split()
+    texts = {500: " ".join(words)}
+    for i in [*range(500), *range(501, 1001)]:
+        changed = {at + rng.randrange(45) for at in range(5, 275, 45)}
+        texts[i] = " ".join(f"new{i}x{k}" if k in changed else w for k, w in enumerate(words))
+    original = shingles(texts[500])
+    assert all(len(original & shingles(t)) >= 0.75 * len(original | shingles(t)) for t in texts.values())
+    found = group_near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.component_id for r in found} == {0}
+    assert [r.doc_id for r in found if r.kept] == [0]
+
+
+def test_groups_equal_those_of_all_pairs_in_a_crowded_bucket(spark):
+    """Several groups of copies that share half of their text, so that they meet in the same buckets."""
+    rng = random.Random(9)
+    shared, texts = prose(rng, 170).split(), {}
+    for group in range(40):
+        own = prose(rng, 60).split()
+        for _ in range(5):
+            at = rng.randrange(0, 50)
+            texts[len(texts)] = " ".join([*shared, *own[:at], f"new{len(texts)}", *own[at + 1 :]])
+    sets = {i: shingles(t) for i, t in texts.items()}
+    least = {i: i for i in texts}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    for a, b in links:
+        least[b] = min(least[b], least[a])
+    assert len(set(least.values())) == 40
+    found = group_near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == least
+
+
 def test_groups_of_an_empty_table(spark):
     assert group_near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
