@@ -1,14 +1,15 @@
 """Removes passages of lines that were seen before anywhere in a corpus.
 
-Texts are cut into chunks of lines where a rolling hash over the last lines says so, so an
-inserted or deleted line moves only the cuts next to it and a passage is cut alike wherever
-it stands.  A long line is a passage by itself and is always cut off on both sides.  Chunks
-with equal hashes are compared byte by byte; the first one stays, later ones are removed.
+Every two neighbouring lines with words, and every long line by itself, are looked up in the
+whole corpus.  A passage of several lines consists of such pairs wherever it stands, so all of
+it is found, whatever surrounds it.  The first occurrence stays, later ones are removed.
+Lines are compared by digests of 128 bits, which no two different texts are known to share.
 """
 
 from __future__ import annotations
 
 import hashlib
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -19,72 +20,55 @@ from tablelearn.llm.key_filter import may_hold, may_match, summary
 from tablelearn.llm.text_udfs import text_udf
 from tablelearn.workspace import new_work_dir, read_table, write_and_read
 
-#: Lines under the rolling hash, and one in how many places it cuts.
-WINDOW, DIVISOR = 2, 2
-#: Words from which a line stands alone.
+#: Words from which a line counts as a passage by itself.
 LONG_LINE = 40
 
-CHUNK = "struct<start:int,lines:int,hash:bigint,text:string>"
+CHUNK = "struct<start:int,lines:int,digest:binary>"
 
 
-def _hash(text: str) -> int:
-    return int.from_bytes(hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), signed=True)
+def _digest(text: str) -> bytes:
+    return hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
 
 
-def _spans(lines: list[str], sizes: list[int]) -> list[tuple[int, int]]:
-    """First line and end of each chunk."""
-    hashes, out, start = [_hash(x) for x in lines], [], 0
-    for i in range(len(lines)):
-        last = i + 1 == len(lines)
-        alone = sizes[i] >= LONG_LINE or (not last and sizes[i + 1] >= LONG_LINE)
-        rolling = sum(h * 31**k for k, h in enumerate(hashes[max(0, i + 1 - WINDOW) : i + 1]))
-        if last or alone or (rolling >> 32) % DIVISOR == 0:
-            out.append((start, i + 1))
-            start = i + 1
-    return out
+def chunks(text: str) -> list[tuple[int, int, bytes]]:
+    """First line, number of lines and digest of what is looked up of a text.
 
-
-def chunks(text: str) -> list[tuple[int, int, int, str]]:
-    """First line, number of lines, hash and compared text of each chunk of a text.
-
-    A chunk is compared by itself if it has several lines with words, or one long line.
-    Less than that may well be common by chance, so it is compared together with the chunk
-    before it, or after it at the start, and never removed from a text that has no other.
+    These are its long lines and its pairs of neighbouring lines with words, with any blank
+    lines between the two.  A single short line may well be common by chance.
     """
     lines = text.split("\n")
-    sizes = [len(x.split()) for x in lines]
-    spans, out = _spans(lines, sizes), []
-    for i, (start, end) in enumerate(spans):
-        first, stop = start, end
-        if sum(n > 0 for n in sizes[start:end]) < 2 and max(sizes[start:end]) < LONG_LINE:
-            if len(spans) == 1:
-                continue
-            first, stop = (spans[i - 1][0], end) if i else (start, spans[1][1])
-        # What is only compared stays apart from what would be removed.
-        body = "\x1e".join("\n".join(part) for part in (lines[first:start], lines[start:end], lines[end:stop]))
-        out.append((start, end - start, _hash(body), body))
-    return out
-
-
-def _without(texts: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.Series:
-    """The texts without the given runs of lines; null if no line is left."""
+    filled = [i for i, x in enumerate(lines) if x and not x.isspace()]
+    out = [(i, 1, _digest(lines[i])) for i in filled if len(lines[i]) >= 2 * LONG_LINE - 1 and len(lines[i].split()) >= LONG_LINE]
+    return out + [(i, j + 1 - i, _digest("\n".join(lines[i : j + 1]))) for i, j in pairwise(filled)]
+
+
+def _keys(found: list[tuple[int, int, bytes]]) -> np.ndarray:
+    """The first half of each digest as a number."""
+    return np.frombuffer(b"".join(c[2] for c in found), np.int64)[::2]
+
+
+def _without(texts: pd.Series, starts: pd.Series, lengths: pd.Series) -> pd.DataFrame:
+    """The texts without the given runs of lines, null if no word is left, and the number of lines removed."""
     out = []
     for text, first, count in zip(texts, starts, lengths, strict=True):
+        removed = 0
         if first is not None:
             lines = text.split("\n")
             stays = np.ones(len(lines), bool)
             for i, n in zip(first, count, strict=True):
                 stays[i : i + n] = False
-            text = "\n".join(x for x, keep in zip(lines, stays, strict=True) if keep) if stays.any() else None
-        out.append(text)
-    return pd.Series(out, dtype=object)
+            left = [x for x, keep in zip(lines, stays, strict=True) if keep]
+            text = "\n".join(left) if any(x.strip() for x in left) else None
+            removed = len(lines) - (len(left) if text is not None else 0)
+        out.append((text, removed))
+    return pd.DataFrame(out, columns=["text", "removed"])
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Returns ``docs`` with repeated chunks taken out of ``text``, and a column lines_removed.
+    """Returns ``docs`` with repeated passages taken out of ``text``, and a column lines_removed.
 
-    Of equal chunks the one in the least doc_id, and there the first, stays.  A text of which
-    nothing is left becomes null.  Null and empty texts stay as they are.  Rows that repeat a
+    Of equal ones that in the least doc_id, and there the first, stays.  A text of which no
+    word is left becomes null.  Null and empty texts stay as they are.  Rows that repeat a
     doc_id and its text are one document: they are treated alike.  An existing column
     lines_removed is replaced; all others are kept.
     """
@@ -92,25 +76,28 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     row = F.xxhash64("doc_id", "text")
 
     def hashes(texts: list[str]) -> pd.DataFrame:
-        return pd.DataFrame({"hashes": [[c[2] for c in chunks(t)] for t in texts]})
+        return pd.DataFrame({"hashes": [_keys(chunks(t)) for t in texts]})
 
     counted = docs.select(F.explode(text_udf(hashes, "hashes array<bigint>")("text")["hashes"]).alias("key"))
     repeated = write_and_read(counted.groupBy("key").count().where("count > 1").select("key"), f"{work}/repeated")
     shared = docs.sparkSession.sparkContext.broadcast(summary(repeated))
 
     def cut(texts: list[str]) -> pd.DataFrame:
-        known = lambda c: may_hold(shared.value, np.array([c[2]]))[0]
-        return pd.DataFrame({"chunks": [[c for c in chunks(t) if known(c)] for t in texts]})
+        out = []
+        for found in map(chunks, texts):
+            out.append([c for c, known in zip(found, may_hold(shared.value, _keys(found)), strict=True) if known])
+        return pd.DataFrame({"chunks": out})
 
-    # Only chunks whose hash may be repeated carry their text from here on.
+    # Only what may be repeated goes on from here.
     found = docs.select("doc_id", row.alias("row"), text_udf(cut, f"chunks array<{CHUNK}>")("text").alias("cut"))
     found = found.select("doc_id", "row", F.inline("cut.chunks"))
-    found = found.select("hash", "text", F.struct("doc_id", "row", "start").alias("place"), "lines")
+    found = found.select("digest", F.struct("doc_id", "row", "start").alias("place"), "lines")
     suspects = write_and_read(found, f"{work}/suspects")
-    firsts = suspects.groupBy("hash").agg(F.min(F.struct("place", "text")).alias("first"))
-    # Chunks that only share the hash, not the bytes, of the first one stay.
-    later = suspects.join(firsts.hint("merge"), "hash").where("text = first.text and place <> first.place")
-    later = later.select("place", "lines").distinct()
+    firsts = suspects.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    # A line that is repeated at once makes pairs that overlap the first one, which stays.
+    same_text = F.col("place.doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("place.row") == F.col("first.row"))
+    overlaps = same_text & (F.col("place.start") < F.col("first.start") + F.col("lines"))
+    later = suspects.join(firsts.hint("merge"), "digest").where(~overlaps).select("place", "lines").distinct()
     runs = later.groupBy("place.row", "place.doc_id").agg(
         F.collect_list("place.start").alias("starts"), F.collect_list("lines").alias("lengths")
     )
@@ -121,10 +108,9 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     maybe = may_match(runs.select(F.col("row").alias("key")), F.col("row"))
     suspected = packed.where(maybe)
     same = (suspected["row"] == runs["row"]) & suspected["doc.doc_id"].eqNullSafe(runs["doc_id"])
-    shortened = F.pandas_udf(_without, "string")("doc.text", "starts", "lengths")
-    removed = F.coalesce(F.aggregate("lengths", F.lit(0), lambda total, n: total + n), F.lit(0))
-    cut_out = suspected.join(runs.hint("merge"), same, "left").select(
-        F.col("doc").withField("text", shortened).alias("doc"), removed.alias("lines_removed")
+    shortened = F.pandas_udf(_without, "text string, removed int")("doc.text", "starts", "lengths")
+    cut_out = suspected.join(runs.hint("merge"), same, "left").select("doc", shortened.alias("new")).select(
+        F.col("doc").withField("text", F.col("new.text")).alias("doc"), F.col("new.removed").alias("lines_removed")
     )
     whole = packed.where(~maybe).select("doc", F.lit(0).alias("lines_removed"))
     return whole.unionByName(cut_out).select("doc.*", "lines_removed")

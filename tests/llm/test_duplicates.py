@@ -98,13 +98,31 @@ def test_repeated_passages_stay_once(spark):
     assert found[2].text == texts[2]
     assert found[3].text == own[4] and found[4].text == own[5]
     assert found[5].text == texts[5]
-    assert own[7] in found[6].text and several not in found[6].text and found[6].lines_removed > 0
+    assert found[6].text == own[7] and found[6].lines_removed == 10
     assert found[7].text == own[8] and found[8].text is None
     assert (found[9].text, found[10].text, found[11].text) == (None, "", "short\nlines")
     assert {(r.hash, r.row) for r in found.values()} == {("kept", 3)}
     assert remove_repeated_chunks(docs.limit(0)).count() == 0
 
 
+def test_short_passages_go_completely_from_any_surroundings(spark):
+    rng = random.Random(10)
+    texts, wanted = {}, {}
+    for lines in (2, 3, 4, 5, 6):
+        for blank in ("\n", "\n\n"):
+            for _ in range(6):
+                passage = prose(rng, 14 * lines, per_line=14).replace("\n", blank)
+                for copy in range(3):
+                    before, after = prose(rng, 40), prose(rng, 40)
+                    i = len(texts)
+                    texts[i] = f"{before}\n{passage}\n{after}"
+                    wanted[i] = (f"{before}\n{after}", passage.count("\n") + 1) if copy else (texts[i], 0)
+    texts |= {900: "again\nagain\nagain", 901: "one\ntwo words\n", 902: "one\ntwo words\n"}
+    wanted |= {900: (texts[900], 0), 901: (texts[901], 0), 902: (None, 3)}
+    found = remove_repeated_chunks(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.lines_removed) for r in found} == wanted
+
+
 def test_contained_items_equal_those_of_an_exact_search(spark):
     rng = random.Random(7)
     items = {i: prose(rng, rng.randint(12, 150), per_line=200) for i in range(30)} | {90: None, 91: "", 92: "three words only"}
