@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +21,17 @@ def let_workers_import() -> None:
     environment.setdefault("PYTHONPATH", str(Path(__file__).parents[2]))
 
 
+def _parts(lengths: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Where to cut texts of these lengths into parts of about ``BATCH_CHARS`` characters."""
+    cuts = [0, *np.flatnonzero(np.diff(np.cumsum(lengths) // BATCH_CHARS)) + 1, len(lengths)]
+    return zip(cuts, cuts[1:], strict=False)
+
+
 def batched(column: pd.Series) -> Iterator[list[str]]:
     """The texts of a column in lists of about ``BATCH_CHARS`` characters, null as empty; one list at least."""
     texts = column.fillna("")
-    piece = (texts.str.len().cumsum() // BATCH_CHARS).to_numpy()
-    cuts = [0, *np.flatnonzero(np.diff(piece)) + 1, len(texts)]
-    for i, j in zip(cuts, cuts[1:], strict=False):
-        yield texts.iloc[i:j].tolist()
+    for first, last in _parts(texts.str.len().to_numpy()):
+        yield texts.iloc[first:last].tolist()
 
 
 def text_udf(score: Callable[[list[str]], pd.DataFrame], returns: str) -> Callable[..., Column]:
@@ -41,3 +46,19 @@ def text_udf(score: Callable[[list[str]], pd.DataFrame], returns: str) -> Callab
 
     let_workers_import()
     return F.pandas_udf(run, returns)
+
+
+def arrow_text_udf(convert: Callable[[list[str]], pa.Array], returns: str) -> Callable[..., Column]:
+    """As ``text_udf``, for results larger than their texts: arrays that are passed on in small parts.
+
+    ``convert`` returns an Arrow array with one entry for each text.  Each part leaves the worker
+    before the next ``BATCH_CHARS`` characters are converted, so memory doesn't follow the batch.
+    """
+
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            for first, last in _parts(pa.compute.utf8_length(column).fill_null(0).to_numpy(zero_copy_only=False)):
+                yield convert([text or "" for text in column[first:last].to_pylist()])
+
+    let_workers_import()
+    return F.arrow_udf(run, returns)
