@@ -18,11 +18,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.llm.text_udfs import let_workers_import, text_udf
+from tablelearn.llm.text_udfs import arrow_text_udf, as_lists, let_workers_import
 from tablelearn.workspace import read_table
 
 FILE = "piece_bpe_32k.model"
@@ -213,10 +214,10 @@ def encode_texts(spark: SparkSession, vocabulary: Vocabulary, text: str) -> Colu
     """Piece ids of a text column; null for null."""
     shared = spark.sparkContext.broadcast(vocabulary)
 
-    def encode(texts: list[str]) -> pd.DataFrame:
-        return pd.DataFrame({"ids": coder(shared.value).encode(texts)})
+    def encode(texts: list[str]) -> pa.Array:
+        return as_lists(coder(shared.value).encode(texts))
 
-    return F.when(F.col(text).isNotNull(), text_udf(encode, "ids array<int>")(text)["ids"])
+    return F.when(F.col(text).isNotNull(), arrow_text_udf(encode, "array<int>")(text))
 
 
 def decode_ids(spark: SparkSession, vocabulary: Vocabulary, ids: str) -> Column:
@@ -239,13 +240,14 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def encode(texts: list[str]) -> pd.DataFrame:
+    def encode(texts: list[str]) -> pa.Array:
         own = coder(shared.value)
         ids = own.encode(texts)
-        return pd.DataFrame({"ids": ids, "restored": [own.decode(i) == t for i, t in zip(ids, texts, strict=True)]})
+        restored = pa.array([own.decode(i) == t for i, t in zip(ids, texts, strict=True)], pa.bool_())
+        return pa.StructArray.from_arrays([as_lists(ids), restored], ["ids", "restored"])
 
     # One function does both, so that a task needs one Python worker with one automaton.
-    coded = text_udf(encode, "ids array<int>, restored boolean")("text")
+    coded = arrow_text_udf(encode, "ids array<int>, restored boolean")("text")
     encoded = docs.select("doc_id", F.when(F.col("text").isNotNull(), coded).alias("coded"))
     return encoded.select(
         "doc_id", F.when(F.col("coded").isNotNull(), F.size("coded.ids")).alias("n_pieces"),

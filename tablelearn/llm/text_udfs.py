@@ -48,6 +48,12 @@ def text_udf(score: Callable[[list[str]], pd.DataFrame], returns: str) -> Callab
     return F.pandas_udf(run, returns)
 
 
+def as_lists(entries: list[np.ndarray]) -> pa.Array:
+    """32-bit numbers of each entry as one Arrow array of lists, without Python numbers."""
+    ends = np.cumsum([0, *map(len, entries)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *entries]))
+
+
 def arrow_text_udf(convert: Callable[[list[str]], pa.Array], returns: str) -> Callable[..., Column]:
     """As ``text_udf``, for results larger than their texts: arrays that are passed on in small parts.
 

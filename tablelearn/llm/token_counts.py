@@ -11,6 +11,8 @@ from __future__ import annotations
 import functools
 import json
 import os
+from array import array
+from operator import sub
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.llm.pieces import CACHED_WORDS, Coder, Vocabulary
-from tablelearn.llm.text_udfs import arrow_text_udf
+from tablelearn.llm.text_udfs import arrow_text_udf, as_lists
 from tablelearn.workspace import read_table
 
 FILE = "byte_bpe_50k.json"
@@ -77,7 +79,8 @@ class PrefixCounter(dict):
         self.units_with_special = regex.compile(rf"\s*{_OTHER}*?(?:{ends})|{_UNIT}") if ends else self.units
 
     def __missing__(self, unit: str) -> bytes:
-        found = np.diff(self._unit_counts(unit), prepend=0).astype(np.int16).tobytes()
+        counts = self._unit_counts(unit)
+        found = array("h", map(sub, counts, [0, *counts])).tobytes()
         if len(unit) <= _LONGEST_CACHED:
             self[unit] = found
         return found
@@ -108,16 +111,17 @@ class PrefixCounter(dict):
                 counts = self.counts(unit[:-1]).tolist()
                 return [*counts, (counts[cut - 1] if cut else 0) + 1]
         cut = self.blanks.match(unit).end()
+        ending = unit[cut : cut + 1] == "'" and unit[cut + 1 :] in _ENDINGS
+        if not ending and (cut in (0, len(unit)) or (cut == 1 and unit[0] == " ")):
+            return self._part_counts(unit)
         counts = self._part_counts(unit[:cut])
-        if cut == len(unit):
-            return counts
         # A blank before the rest belongs to it; other white space stands alone.
         joined = int(unit[cut - 1 : cut] == " ")
         before = counts[cut - 2] if cut > 1 else 0
         if cut and not joined:
             before += self._part_counts(unit[cut - 1 : cut])[-1]
         rest = self._part_counts(unit[cut - joined :])[joined:]
-        if unit[cut] == "'" and unit[cut + 1 :] in _ENDINGS:
+        if ending:
             rest[:-1] = range(1, len(rest))  # an ending is only one when complete
         return [*counts, *(before + n for n in rest)]
 
@@ -150,9 +154,7 @@ def prefix_counts(spark: SparkSession, vocabulary: ByteVocabulary, text: str) ->
     def convert(texts: list[str]) -> pa.Array:
         counter = _counter(shared.value)
         counter.trim()
-        found = [counter.counts(t) for t in texts]
-        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate(found))
+        return as_lists([counter.counts(t) for t in texts])
 
     return arrow_text_udf(convert, "array<int>")(text)
 
