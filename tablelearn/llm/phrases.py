@@ -28,7 +28,7 @@ SUPPORT, LONGEST, LISTED = 100, 5, 2000
 #: Shards of small corpora; more of them lower the support within each and bring more candidates.
 SHARDS = 16
 #: Text of a shard in a large corpus.  A task that has more mines several shards, one after the other.
-SHARD_BYTES, SHARD_WORDS = 32_000_000, 8_000_000
+SHARD_BYTES, SHARD_WORDS = 64_000_000, 12_000_000
 #: Language of texts that have none.
 UNKNOWN = "und"
 
@@ -90,17 +90,24 @@ def count_phrases(
     ``keep`` gets the same three and says which phrases count.  A longer phrase is only looked
     at if both parts that lack one word at an end were kept.
     """
-    places = np.flatnonzero(words)
-    keys = words[places].astype(np.int64)
-    for length in range(1, longest + 1):
+    # Words are numbered already, so that they need no sorting.
+    counts = np.bincount(words)
+    first = np.zeros(len(counts), np.int32)
+    first[words[::-1]] = np.arange(len(words) - 1, -1, -1, np.int32)
+    own = np.flatnonzero(counts[1:]) + 1
+    kept = np.zeros(len(counts), bool)
+    kept[own] = keep(1, first[own], counts[own])
+    yield 1, first[kept], counts[kept]
+    numbers = np.append(words * kept[words], np.int32(0))
+    for length in range(2, longest + 1):
+        # Two kept phrases that overlap in all but one word make a longer one.
+        places = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0)).astype(np.int32)
+        keys = numbers[places].astype(np.int64) << 32 | numbers[places + 1]
         _, first, which, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
         kept = keep(length, places[first], counts)
         yield length, places[first[kept]], counts[kept]
-        # Kept phrases are numbered from 1 on; two that overlap in all but one word make a longer one.
-        numbers = np.zeros(len(words) + 1, np.int64)
+        numbers = np.zeros(len(words) + 1, np.int32)
         numbers[places] = (np.cumsum(kept) * kept)[which]
-        places = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0))
-        keys = numbers[places] << 32 | numbers[places + 1]
 
 
 def _phrase_keys(hashes: np.ndarray, words: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
@@ -115,14 +122,19 @@ def _word_hashes(words: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(blake2b(w, digest_size=8).digest() for w in words), np.uint64)
 
 
-def _local_candidates(shard: Shard, totals: dict[str, int], support: int, longest: int) -> np.ndarray:
-    """Keys of the phrases that reach the shard's share of the support."""
-    hashes, found = _word_hashes(shard.words), [np.zeros(0, np.uint64)]
+def _local_candidates(shard: Shard, totals: dict[str, int], support: int, longest: int) -> Iterator[pa.RecordBatch]:
+    """Keys and counts of the phrases that reach the shard's share of the support.
+
+    ``missed`` is how often a phrase can occur in the shard without being reported.  A row
+    without a key stands for the shard.
+    """
+    hashes = _word_hashes(shard.words)
     for lang, words in shard.texts.items():
         least = -(-support * shard.sizes[lang] // totals[lang])
-        for length, places, _ in count_phrases(words, longest, lambda _length, _places, n, least=least: n >= least):
-            found.append(_phrase_keys(hashes, words, places, length))
-    return np.unique(np.concatenate(found)).view(np.int64)
+        yield _rows(lang, key=pa.array([None], pa.int64()), n=[0], missed=[least - 1])
+        for length, places, counts in count_phrases(words, longest, lambda _length, _places, n, least=least: n >= least):
+            keys = _phrase_keys(hashes, words, places, length).view(np.int64)
+            yield _rows(lang, key=keys, n=counts, missed=np.full(len(keys), least - 1))
 
 
 def _candidate_counts(shard: Shard, known: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
@@ -133,15 +145,22 @@ def _candidate_counts(shard: Shard, known: np.ndarray, longest: int) -> Iterator
         def keep(length: int, places: np.ndarray, _counts: np.ndarray, words: np.ndarray = words) -> np.ndarray:
             return may_hold(known, _phrase_keys(hashes, words, places, length))
 
-        yield _rows(lang, [b""], np.array([np.count_nonzero(words)]))
+        yield _rows(lang, phrase=[b""], n=[np.count_nonzero(words)])
         for length, places, counts in count_phrases(words, longest, keep):
             columns = [map(shard.words.__getitem__, words[places + i].tolist()) for i in range(length)]
-            yield _rows(lang, [*map(b" ".join, zip(*columns, strict=True))], counts)
+            yield _rows(lang, phrase=pa.array(map(b" ".join, zip(*columns, strict=True)), pa.binary()), n=counts)
+
+
+def _rows(lang: str, **columns: object) -> pa.RecordBatch:
+    arrays = {name: pa.array(values) for name, values in columns.items()}
+    return pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(arrays["n"]), pa.string()), **arrays})
 
 
-def _rows(lang: str, phrases: list[bytes], counts: np.ndarray) -> pa.RecordBatch:
-    columns = {"lang": [lang] * len(phrases), "phrase": pa.array(phrases, pa.binary()), "n": counts.astype(np.int64)}
-    return pa.RecordBatch.from_pydict(columns, pa.schema({"lang": pa.string(), "phrase": pa.binary(), "n": pa.int64()}))
+def _candidates(mined: DataFrame, support: int) -> DataFrame:
+    """Keys of the phrases that can reach the support, given what each shard may have missed."""
+    missed = mined.where("key is null").groupBy("lang").agg(F.sum("missed").alias("anywhere"))
+    surplus = mined.where("key is not null").groupBy("lang", "key").agg(F.sum(F.col("n") - F.col("missed")).alias("surplus"))
+    return surplus.join(missed, "lang").where(F.col("surplus") + F.col("anywhere") >= support).select("key")
 
 
 def frequent_phrases(
@@ -165,10 +184,11 @@ def frequent_phrases(
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches, shard_words):
-            yield pa.RecordBatch.from_pydict({"key": _local_candidates(shard, totals, support, longest)})
+            yield from _local_candidates(shard, totals, support, longest)
 
-    candidates = write_and_read(texts.mapInArrow(mine, "key long"), f"{new_work_dir(spark, 'phrases')}/candidates")
-    shared = spark.sparkContext.broadcast(summary(candidates))
+    mined = texts.mapInArrow(mine, "lang string, key long, n long, missed long")
+    mined = write_and_read(mined, f"{new_work_dir(spark, 'phrases')}/mined")
+    shared = spark.sparkContext.broadcast(summary(_candidates(mined, support)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches, shard_words):

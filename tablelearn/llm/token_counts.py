@@ -28,7 +28,8 @@ from tablelearn.workspace import read_table
 FILE = "byte_bpe_50k.json"
 #: Documents with more tokens than this don't fit into a training window.
 TOKEN_LIMIT = 1024
-#: Longer units are rare and not kept.
+#: Units that a worker keeps at most, about 200 bytes each; longer ones are rare and not kept.
+CACHED_UNITS = 600_000
 _LONGEST_CACHED = 64
 
 # The vocabulary splits texts into letters, digits or other characters, each with one blank before
@@ -72,6 +73,8 @@ class PrefixCounter(dict):
         # Single bytes are tokens, but not results of a merge.
         self.coder.scores = {p: s for p, s in self.coder.scores.items() if len(p) > 1}
         self.names = dict(enumerate(_byte_names()))
+        self.before, self.steps = "", ([0], [""], [0])
+        self.blank_counts = functools.lru_cache(1000)(self._part_counts)
         self.special = vocabulary.special
         self.units = regex.compile(_UNIT)
         self.blanks = regex.compile(r"\s*")
@@ -79,26 +82,44 @@ class PrefixCounter(dict):
         self.units_with_special = regex.compile(rf"\s*{_OTHER}*?(?:{ends})|{_UNIT}") if ends else self.units
 
     def __missing__(self, unit: str) -> bytes:
-        counts = self._unit_counts(unit)
+        # Most units are a word with a blank before it, which no split runs through.
+        plain = unit.isalpha() or (unit[0] == " " and unit[1:].isalpha())
+        counts = self._part_counts(unit) if plain else self._unit_counts(unit)
         found = array("h", map(sub, counts, [0, *counts])).tobytes()
         if len(unit) <= _LONGEST_CACHED:
             self[unit] = found
         return found
 
     def _part_counts(self, part: str) -> list[int]:
-        """Tokens of every prefix of a part that no split runs through."""
-        follow, ending, apart = self.coder.automaton.follow, self.coder.automaton.ending, self.coder.apart
-        raw = part.encode("utf-8", "surrogatepass")
-        state, last, counts = 0, [""], [0]
-        for end, name in enumerate(raw.decode("latin-1").translate(self.names), 1):
-            state = follow(state, name)
+        """Tokens of every prefix of a part that no split runs through.
+
+        For every place in the part, the lists hold the automaton's state, the last token and the
+        count.  They go on from what the part shares with the one before it.
+        """
+        following, follow = self.coder.automaton.following, self.coder.automaton.follow
+        ending, apart = self.coder.automaton.ending, self.coder.apart
+        if part.isascii() and part.isprintable():
+            names = part.replace(" ", self.names[32])
+        else:
+            names = part.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.names)
+        same = 0
+        for a, b in zip(names, self.before, strict=False):
+            if a != b:
+                break
+            same += 1
+        self.before, states, last, counts = names, *self.steps
+        del states[same + 1 :], last[same + 1 :], counts[same + 1 :]
+        state = states[same]
+        for end, name in enumerate(names[same:], same + 1):
+            state = following[state].get(name) or follow(state, name)
             for piece in ending[state]:  # only one of them can come last
                 before = last[end - len(piece)]
                 if not before or apart(before, piece):
                     break
+            states.append(state)
             last.append(piece)
             counts.append(counts[end - len(piece)] + 1)
-        if len(raw) == len(part):
+        if len(names) == len(part):
             return counts[1:]
         return [counts[i] for i in np.cumsum([len(c.encode("utf-8", "surrogatepass")) for c in part])]
 
@@ -114,26 +135,38 @@ class PrefixCounter(dict):
         ending = unit[cut : cut + 1] == "'" and unit[cut + 1 :] in _ENDINGS
         if not ending and (cut in (0, len(unit)) or (cut == 1 and unit[0] == " ")):
             return self._part_counts(unit)
-        counts = self._part_counts(unit[:cut])
+        counts = self.blank_counts(unit[:cut])
         # A blank before the rest belongs to it; other white space stands alone.
         joined = int(unit[cut - 1 : cut] == " ")
         before = counts[cut - 2] if cut > 1 else 0
         if cut and not joined:
-            before += self._part_counts(unit[cut - 1 : cut])[-1]
+            before += self.blank_counts(unit[cut - 1 : cut])[-1]
         rest = self._part_counts(unit[cut - joined :])[joined:]
         if ending:
             rest[:-1] = range(1, len(rest))  # an ending is only one when complete
         return [*counts, *(before + n for n in rest)]
 
+    def _units(self, text: str) -> list[str]:
+        return (self.units_with_special if any(s in text for s in self.special) else self.units).findall(text)
+
     def counts(self, text: str) -> np.ndarray:
         """Tokens of every prefix of a text, by its number of characters less one."""
-        units = self.units_with_special if any(s in text for s in self.special) else self.units
-        changes = b"".join(map(self.__getitem__, units.findall(text)))
-        return np.cumsum(np.frombuffer(changes, np.int16), dtype=np.int32)
+        return self._summed(self._units(text))
+
+    def _summed(self, units: list[str]) -> np.ndarray:
+        return np.cumsum(np.frombuffer(b"".join(map(self.__getitem__, units)), np.int16), dtype=np.int32)
+
+    def all_counts(self, texts: list[str]) -> list[np.ndarray]:
+        """``counts`` of several texts.  New units are sorted, so that each shares much with the one before."""
+        split = [self._units(t) for t in texts]
+        for unit in sorted(set().union(*split).difference(self)):
+            if len(unit) <= _LONGEST_CACHED:
+                self[unit]
+        return [*map(self._summed, split)]
 
     def trim(self) -> None:
         """Forgets units and pairs of tokens when there are many."""
-        if len(self) > CACHED_WORDS:
+        if len(self) > CACHED_UNITS:
             self.clear()
         if self.coder.apart.cache_info().currsize > CACHED_WORDS:
             self.coder.apart.cache_clear()
@@ -154,7 +187,7 @@ def prefix_counts(spark: SparkSession, vocabulary: ByteVocabulary, text: str) ->
     def convert(texts: list[str]) -> pa.Array:
         counter = _counter(shared.value)
         counter.trim()
-        return as_lists([counter.counts(t) for t in texts])
+        return as_lists(counter.all_counts(texts))
 
     return arrow_text_udf(convert, "array<int>")(text)
 
