@@ -1,8 +1,8 @@
 """Digit clustering jobs: k-means and bisecting k-means over raw pixel vectors.
 
 Pictures with a null pixel are left out (and counted); repeated pictures stay.  The
-features are the 784 raw grey levels in pixel order (no standardisation; the image id
-is never a feature), packed into one MLlib vector straight after the scan and cached for
+features are the 784 grey levels in pixel order (raw, or standardised by one job; the image
+id is never a feature), packed into one MLlib vector straight after the scan and cached for
 the iterations.  k is chosen by silhouette (squared Euclidean) on a seeded hold-out
 split of the pictures, the winner is refitted on all kept pictures, and its centroids
 are saved at full precision and exported as headerless integer CSV.
@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.operators import images as I
 from tablelearn.operators.sampling import keyed_split_flag
-from tablelearn.workspace import new_work_dir, read_table, dealt_by_key, write_and_read
+from tablelearn.workspace import dealt_by_key, fit_partitions, new_work_dir, read_table, write_and_read, write_report
 
 log = logging.getLogger("tablelearn.digit_clustering")
 
@@ -51,16 +52,18 @@ def clustering_input(spark: SparkSession, data_dir: str) -> ClusteringInput:
     raw = read_table(spark, data_dir, "digit_pixels")
     packed = I.pack_pixels(raw)
     kept = I.with_features(packed.filter(I.null_pixels("pixels") == 0)).select("image_id", "features")
-    kept = dealt_by_key(kept, "image_id")
+    rows = raw.count()
+    kept = dealt_by_key(kept, "image_id", fit_partitions(rows))
     kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
     kept_rows = kept.count()
-    left_out = raw.count() - kept_rows
+    left_out = rows - kept_rows
     log.info("pictures left out for null pixels: %d", left_out)
     return ClusteringInput(kept, left_out, kept_rows)
 
 
 # Output schemas, also used when no picture is complete and there is nothing to cluster.
 CENTROIDS_SCHEMA = "cluster int, centroid array<double>"
+SCALED_SCHEMA = "cluster int, members bigint, centroid array<double>"
 REPORT_SCHEMA = "k int, actual_k int, silhouette double, is_best boolean"
 KMEANS_ASSIGN_SCHEMA = "image_id bigint, cluster int, distance double"
 BISECTING_ASSIGN_SCHEMA = "image_id bigint, cluster int"
@@ -103,17 +106,38 @@ class Candidate:
     silhouette: float
 
 
-def search_k(features: DataFrame, kind: str, ks=K_CANDIDATES, seed: int = SEED) -> list[Candidate]:
-    """Fits each k on the fit part and scores it by silhouette on the validation part."""
+def standardised(fitted_on: DataFrame, *others: DataFrame) -> list[DataFrame]:
+    """All tables with ``features`` divided by their sample deviation in the first table.
+
+    The unscaled vectors stay as ``raw``; a pixel that is the same everywhere becomes 0.  Means
+    aren't subtracted: that would change no distance, but bisecting k-means finds the two halves
+    of a cluster by moving its centre in proportion to its length, and can't split one at 0.
+    """
+    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True)
+    renamed = [df.withColumnRenamed("features", "raw") for df in (fitted_on, *others)]
+    model = scaler.fit(renamed[0])
+    return [model.transform(df) for df in renamed]
+
+
+def search_k(features: DataFrame, kind: str, ks=K_CANDIDATES, seed: int = SEED, scale: bool = False) -> list[Candidate]:
+    """Fits each k on the fit part and scores it by silhouette on the validation part.
+
+    With ``scale``, both parts are scaled by the fit part's deviations.
+    """
     flagged = features.withColumn("_valid", keyed_split_flag(["image_id"], VALIDATION_SHARE, seed))
     fit_part = flagged.filter(~F.col("_valid")).select("image_id", "features")
     valid_part = flagged.filter(F.col("_valid")).select("image_id", "features")
+    if scale:
+        fit_part, valid_part = (df.persist(StorageLevel.MEMORY_AND_DISK) for df in standardised(fit_part, valid_part))
     out = []
     for k in ks:
         model = clusterer(kind, k, seed=seed).fit(fit_part)
         score = silhouette(model.transform(valid_part))
         out.append(Candidate(k, actual_k(model), score))
         log.info("%s k=%d: actual k %d, validation silhouette %.4f", kind, k, out[-1].actual_k, score)
+    if scale:
+        fit_part.unpersist()
+        valid_part.unpersist()
     return out
 
 
@@ -154,10 +178,12 @@ def _select_k_job(spark: SparkSession, data_dir: str, kind: str) -> tuple[DataFr
         best = best_candidate(candidates)
         model = clusterer(kind, best.k).fit(data.features)
         assigned = model.transform(data.features)
-        log.info("%s: requested k %d, actual k %d", kind, best.k, actual_k(model))
-        log.info("%s: silhouette over all kept pictures %.4f", kind, silhouette(assigned))
         centroids = member_centroids(assigned) if kind == "bisecting" else model_centroids(spark, model)
         work = new_work_dir(spark, f"digit_{kind}_centroids")
+        write_report(
+            spark, f"{work}/report", left_out=data.left_out, requested_k=best.k, actual_k=actual_k(model),
+            silhouette=silhouette(assigned),
+        )
         saved = save_centroids(centroids, f"{work}/centroids")
         export_centroids_csv(saved, f"{work}/centroids_csv")
     finally:
@@ -175,6 +201,43 @@ def digit_kmeans_select_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return _select_k_job(spark, data_dir, "kmeans")[0]
 
 
+def scaled_clusters(features: DataFrame, k: int) -> tuple[DataFrame, int]:
+    """Bisecting k-means on standardised pixels: ``cluster, members, centroid`` and the actual k.
+
+    Centroids are the members' mean grey levels, so they can be looked at like pictures.
+    """
+    (scaled,) = standardised(features)
+    scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = clusterer("bisecting", k).fit(scaled)
+        centroids = model.transform(scaled).groupBy(F.col("cluster").cast("int").alias("cluster")).agg(
+            F.count(F.lit(1)).alias("members"), vector_to_array(Summarizer.mean(F.col("raw"))).alias("centroid")
+        )
+        # At most k rows.
+        rows = centroids.collect()
+    finally:
+        scaled.unpersist()
+    return features.sparkSession.createDataFrame(rows, SCALED_SCHEMA), actual_k(model)
+
+
+def digit_scaled_select_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bisecting k-means on standardised pixels, so that faint pixels at the rim count like strong ones.
+
+    k is chosen from 7..12 by silhouette.  Returns the members of each cluster and their mean picture.
+    """
+    data = clustering_input(spark, data_dir)
+    if _nothing_to_cluster(data):
+        return spark.createDataFrame([], SCALED_SCHEMA)
+    try:
+        best = best_candidate(search_k(data.features, "bisecting", scale=True))
+        centroids, found = scaled_clusters(data.features, best.k)
+    finally:
+        data.features.unpersist()
+    work = new_work_dir(spark, "digit_scaled_centroids")
+    write_report(spark, f"{work}/report", left_out=data.left_out, requested_k=best.k, actual_k=found)
+    return write_and_read(centroids, f"{work}/centroids")
+
+
 def digit_k_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate k of the bisecting search: actual k, validation silhouette, winner."""
     data = clustering_input(spark, data_dir)
@@ -234,8 +297,9 @@ def digit_bisecting_assign(spark: SparkSession, data_dir: str, k: int = 12) -> D
     if _nothing_to_cluster(data):
         return spark.createDataFrame([], BISECTING_ASSIGN_SCHEMA)
     model = clusterer("bisecting", k).fit(data.features)
-    log.info("bisecting: requested k %d, actual k %d", k, actual_k(model))
     out = model.transform(data.features).select("image_id", F.col("cluster").cast("int").alias("cluster"))
-    result = write_and_read(out, f"{new_work_dir(spark, 'digit_bisecting_assign')}/assigned")
+    work = new_work_dir(spark, "digit_bisecting_assign")
+    write_report(spark, f"{work}/report", left_out=data.left_out, requested_k=k, actual_k=actual_k(model))
+    result = write_and_read(out, f"{work}/assigned")
     data.features.unpersist()
     return result

@@ -24,7 +24,7 @@ from tablelearn.operators import evaluation as E
 from tablelearn.operators import text as T
 from tablelearn.operators.sampling import keyed_split_flag
 from tablelearn.plans.text_report import corpus, stop_list
-from tablelearn.workspace import new_work_dir, dealt_by_key, write_and_read
+from tablelearn.workspace import dealt_by_key, fit_partitions, new_work_dir, write_and_read, write_report
 
 log = logging.getLogger("tablelearn.spam_filter")
 
@@ -128,9 +128,11 @@ class SplitCorpus:
 
 
 def split_corpus(spark: SparkSession, data_dir: str) -> SplitCorpus:
-    docs = dealt_by_key(corpus(spark, data_dir), "line_id")
+    """Training lines dealt for fitting, and testing lines as they are read."""
+    docs = corpus(spark, data_dir)
+    training = docs.filter(~F.col("is_test"))
     return SplitCorpus(
-        training=docs.filter(~F.col("is_test")),
+        training=dealt_by_key(training, "line_id", fit_partitions(training.count())),
         testing=docs.filter(F.col("is_test")),
         stop_words=stop_list(spark, data_dir),
     )
@@ -140,8 +142,9 @@ def _predict_testing(spark: SparkSession, data_dir: str, kind: str) -> DataFrame
     parts = split_corpus(spark, data_dir)
     model = fit_spam_filter(parts.training, parts.stop_words, kind)
     out = classify(model, parts.testing).select("line_id", "category", "predicted")
-    result = write_and_read(out, f"{new_work_dir(spark, 'spam_filter_' + kind)}/predictions")
-    log.info("spam filter %s: test accuracy %.4f", kind, E.accuracy(result, "category", "predicted"))
+    work = new_work_dir(spark, f"spam_filter_{kind}")
+    result = write_and_read(out, f"{work}/predictions")
+    write_report(spark, f"{work}/report", test_accuracy=E.accuracy(result, "category", "predicted"), test_lines=result.count())
     return result
 
 

@@ -61,13 +61,27 @@ def write_and_read(df: DataFrame, path: str, mode: str = "overwrite") -> DataFra
     return df.sparkSession.read.parquet(path)
 
 
-# Partitions of the rows that a model is fitted on.  Fits may depend on how rows are dealt,
-# so this neither follows the number of cores nor the layout of files; raise it with the data.
+def write_report(spark: SparkSession, path: str, **values: object) -> None:
+    """Writes what a job has to tell besides its result as a table of one row; None becomes a null."""
+    types = {bool: "boolean", int: "bigint", float: "double", str: "string", type(None): "double"}
+    schema = ", ".join(f"{name} {types[type(value)]}" for name, value in values.items())
+    spark.createDataFrame([tuple(values.values())], schema).write.parquet(path)
+
+
+# Rows that a model is fitted on are dealt into at least so many partitions, and into more so that
+# none has many more rows than this.  Fits may depend on how rows are dealt, so the number follows
+# the rows, and neither the number of cores nor the layout of files.
 FIT_PARTITIONS = 8
+ROWS_PER_FIT_PARTITION = 50_000
+
+
+def fit_partitions(rows: int, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> int:
+    """Partitions for fitting a model on so many rows."""
+    return max(FIT_PARTITIONS, -(-rows // rows_per_partition))
 
 
 def dealt_by_key(df: DataFrame, key: str, partitions: int = FIT_PARTITIONS) -> DataFrame:
-    """Rows dealt by their key into a fixed number of sorted partitions, alike on any cluster."""
+    """Rows dealt by their key into a number of sorted partitions, alike on any cluster."""
     return df.repartition(partitions, key).sortWithinPartitions(key)
 
 

@@ -101,3 +101,9 @@ def assert_same(spark_df, reference) -> None:
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
         assert g == w, (g, w)
+
+
+def read_beside(spark, table, name: str):
+    """Another table that a job wrote beside the one it returned."""
+    folder = os.path.dirname(os.path.dirname(table.inputFiles()[0]))
+    return spark.read.parquet(f"{folder}/{name}")
