@@ -461,31 +461,34 @@ def missing_rating_values(ratings: DataFrame) -> DataFrame:
     return row.select(F.inline(F.array(*structs)))
 
 
+def _newest(rows: DataFrame, versions: Column) -> DataFrame:
+    """Per (user_id, movie_id): the newest rating, on equal times the larger one.
+
+    Time and half-stars make one whole number that orders by both: stars come in halves from
+    0.5 to 5.0, which take 4 bits.  Unlike structs, Spark aggregates numbers by hash, unsorted.
+    """
+    moment = F.col("rated_epoch") * 16 + (F.col("rating") * 2).cast("long")
+    latest = rows.groupBy("user_id", "movie_id").agg(F.max(moment).alias("latest"), versions.alias("versions"))
+    return latest.select(
+        "user_id",
+        "movie_id",
+        (F.col("latest").bitwiseAND(15) / 2).alias("rating"),
+        F.shiftright("latest", 4).alias("rated_epoch"),
+        "versions",
+    )
+
+
 def latest_rating_per_pair(ratings: DataFrame) -> DataFrame:
     """Per (user_id, movie_id): newest valid rating (ties to the larger), time and row count.
 
-    ``max`` over the struct (epoch, rating) picks the newest row and, on equal times, the
-    larger rating; it is associative and commutative, so batches merge in any order.
+    The maximum is associative and commutative, so batches merge in any order.
+    ``rated_epoch`` must not be null.
     """
-    return (
-        valid_ratings(ratings)
-        .groupBy("user_id", "movie_id")
-        .agg(
-            F.max(F.struct("rated_epoch", "rating")).alias("latest"),
-            F.count(F.lit(1)).alias("versions"),
-        )
-        .select(
-            "user_id",
-            "movie_id",
-            F.col("latest.rating").alias("rating"),
-            F.col("latest.rated_epoch").alias("rated_epoch"),
-            "versions",
-        )
-    )
+    return _newest(valid_ratings(ratings), F.count(F.lit(1)))
 
 
-# Keyed-table shapes and combiners: each merges partial rows of the same key, in any
-# order and any grouping of batches, to the same result.
+# Shapes of reduced batches, and how the rows of several batches combine: in any order and
+# any grouping of batches to the same result.
 
 LATEST_SCHEMA = "user_id bigint, movie_id bigint, rating double, rated_epoch bigint, versions bigint"
 DAY_USER_SCHEMA = "day date, user_id bigint, n bigint, total double"
@@ -494,17 +497,7 @@ TITLE_TOTALS_SCHEMA = "title string, n bigint, total double"
 
 def combine_latest(rows: DataFrame) -> DataFrame:
     """Newest (epoch, then larger rating) per pair; versions add up."""
-    return (
-        rows.groupBy("user_id", "movie_id")
-        .agg(F.max(F.struct("rated_epoch", "rating")).alias("latest"), F.sum("versions").alias("versions"))
-        .select(
-            "user_id",
-            "movie_id",
-            F.col("latest.rating").alias("rating"),
-            F.col("latest.rated_epoch").alias("rated_epoch"),
-            "versions",
-        )
-    )
+    return _newest(rows, F.sum("versions"))
 
 
 def day_user_totals(ratings: DataFrame) -> DataFrame:
@@ -516,13 +509,9 @@ def day_user_totals(ratings: DataFrame) -> DataFrame:
     )
 
 
-def combine_sums(keys: list[str]):
-    """Combiner adding ``n`` and ``total`` per key."""
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-
-    return combine
+def combine_sums(rows: DataFrame, *keys: str) -> DataFrame:
+    """Adds ``n`` and ``total`` per key."""
+    return rows.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
 
 
 def daily_totals(day_user: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Rating events are merged into a persistent table keyed by (user_id, movie_id).  The
 newest rated_epoch wins, equal times go to the larger rating, late rows never overwrite
-newer ones and ``versions`` counts every valid row of the pair.  A batch id is applied
-at most once, so rerunning a batch changes nothing.
+newer ones and ``versions`` counts every valid row of the pair.  Batches are reduced to one
+row per pair, appended, and combined on reading; one that is merged again changes nothing.
 """
 
 from __future__ import annotations
@@ -12,30 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.operators import ratings as R
-from tablelearn.sources.keyed_table import KeyedTable
+from tablelearn.sources.batches import read_batches, write_batch
 from tablelearn.workspace import new_work_dir, read_table
 
 
-def current_ratings_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, R.LATEST_SCHEMA, R.combine_latest)
-
-
-def upsert_ratings(table: KeyedTable, events: DataFrame, batch_id: str) -> bool:
+def upsert_ratings(events: DataFrame, table_dir: str, batch_name: str) -> None:
     """Merges a batch of rating events (any rows; invalid ones are ignored)."""
-    return table.merge(R.latest_rating_per_pair(events), batch_id)
+    write_batch(R.latest_rating_per_pair(events), table_dir, batch_name)
 
 
-def as_output(table: KeyedTable) -> DataFrame:
-    return table.read().select(
+def current_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current rating of every pair merged so far."""
+    latest = R.combine_latest(read_batches(spark, table_dir, R.LATEST_SCHEMA))
+    return latest.select(
         "user_id", "movie_id", "rating", F.timestamp_seconds("rated_epoch").alias("rated_at"), "versions"
     )
 
 
 def latest_ratings_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Upserts all rating events into a current-rating table and returns the table."""
-    table = current_ratings_table(spark, table_dir or f"{new_work_dir(spark, 'current_ratings')}/table")
-    upsert_ratings(table, read_table(spark, data_dir, "movie_ratings"), "movie_ratings")
-    return as_output(table)
+    table_dir = table_dir or f"{new_work_dir(spark, 'current_ratings')}/table"
+    upsert_ratings(read_table(spark, data_dir, "movie_ratings"), table_dir, "movie_ratings")
+    return current_ratings(spark, table_dir)
 
 
 # Reference SQL (DuckDB): newest valid row per pair, equal times to the larger rating.

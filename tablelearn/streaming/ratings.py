@@ -2,9 +2,8 @@
 
 Each job reads a folder of Parquet rating files as a stream with a fixed schema and
 processes each micro-batch with ``foreachBatch``.  Progress lives in the checkpoint
-folder; outputs are written so that a replayed micro-batch (after a failure or a
-restart) is not counted twice: per-batch folders are overwritten, and keyed tables
-skip batch ids they have already merged.  No watermark is used, so late rows count in
+folder; every micro-batch is reduced and written to a folder of its own, so that a
+replayed one (after a failure or a restart) replaces itself and is not counted twice.  No watermark is used, so late rows count in
 their own day or title however late they come.
 """
 
@@ -16,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tablelearn.operators import ratings as R
-from tablelearn.plans.current_ratings import as_output, current_ratings_table, upsert_ratings
+from tablelearn.plans.current_ratings import current_ratings, upsert_ratings
+from tablelearn.sources.batches import read_batches, write_batch
 from tablelearn.sources.files import RATINGS_SCHEMA, split_ratings
-from tablelearn.sources.keyed_table import KeyedTable
 
 
 def rating_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -60,8 +59,8 @@ def ingest_rating_stream(spark: SparkSession, source_dir: str, table_dir: str, c
     def handle(batch: DataFrame, batch_name: str) -> None:
         batch.persist()
         clean, quarantine = split_ratings(batch)
-        clean.write.mode("overwrite").parquet(f"{table_dir}/clean/batch={batch_name}")
-        quarantine.write.mode("overwrite").parquet(f"{table_dir}/quarantine/batch={batch_name}")
+        write_batch(clean, f"{table_dir}/clean", batch_name)
+        write_batch(quarantine, f"{table_dir}/quarantine", batch_name)
         batch.unpersist()
 
     _run(rating_stream(spark, source_dir), handle, checkpoint_dir, "rating_ingest")
@@ -74,42 +73,31 @@ def read_clean_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def stream_current_ratings(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> DataFrame:
     """Merges each micro-batch into the current-rating table; returns the table."""
-    table = current_ratings_table(spark, table_dir)
 
     def handle(batch: DataFrame, batch_name: str) -> None:
-        upsert_ratings(table, batch, batch_name)
+        upsert_ratings(batch, table_dir, batch_name)
 
     _run(rating_stream(spark, source_dir), handle, checkpoint_dir, "current_ratings")
-    return as_output(table)
-
-
-def day_user_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, R.DAY_USER_SCHEMA, R.combine_sums(["day", "user_id"]))
+    return current_ratings(spark, table_dir)
 
 
 def stream_daily_counts(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> DataFrame:
     """Keeps per (UTC day, user) counts and sums; returns per-day ratings, raters and mean."""
-    table = day_user_table(spark, table_dir)
 
     def handle(batch: DataFrame, batch_name: str) -> None:
-        table.merge(R.day_user_totals(batch), batch_name)
+        write_batch(R.day_user_totals(batch), table_dir, batch_name)
 
     _run(rating_stream(spark, source_dir), handle, checkpoint_dir, "daily_counts")
-    return R.daily_totals(table.read())
-
-
-def title_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, R.TITLE_TOTALS_SCHEMA, R.combine_sums(["title"]))
+    return R.daily_totals(R.combine_sums(read_batches(spark, table_dir, R.DAY_USER_SCHEMA), "day", "user_id"))
 
 
 def stream_top_titles(
     spark: SparkSession, source_dir: str, movies: DataFrame, table_dir: str, checkpoint_dir: str, k: int = 10
 ) -> DataFrame:
     """Keeps per-title counts and sums of streamed ratings joined to a fixed catalogue; top k."""
-    table = title_table(spark, table_dir)
 
     def handle(batch: DataFrame, batch_name: str) -> None:
-        table.merge(R.title_totals(batch, movies), batch_name)
+        write_batch(R.title_totals(batch, movies), table_dir, batch_name)
 
     _run(rating_stream(spark, source_dir), handle, checkpoint_dir, "top_titles")
-    return R.top_from_totals(table.read(), k)
+    return R.top_from_totals(R.combine_sums(read_batches(spark, table_dir, R.TITLE_TOTALS_SCHEMA), "title"), k)

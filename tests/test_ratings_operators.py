@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelearn.operators import ratings as R
-from tablelearn.plans.current_ratings import as_output, current_ratings_table, upsert_ratings
+from tablelearn.plans.current_ratings import current_ratings, upsert_ratings
 
 
 @pytest.fixture()
@@ -130,12 +130,14 @@ def test_upsert_any_batches_any_order_and_replay(spark, tmp_path):
     expected = sorted(as_output_rows(R.latest_rating_per_pair(whole)))
     splits = [EVENTS[:3], EVENTS[3:7], EVENTS[7:]]
     for n, order in enumerate(itertools.islice(itertools.permutations(range(3)), 3)):
-        table = current_ratings_table(spark, str(tmp_path / f"t{n}"))
-        for i in order:
-            assert upsert_ratings(table, spark.createDataFrame(splits[i], schema), f"b{i}")
-        assert not upsert_ratings(table, spark.createDataFrame(splits[order[0]], schema), f"b{order[0]}")
-        got = sorted((r.user_id, r.movie_id, r.rating, r.versions) for r in as_output(table).collect())
-        assert got == expected
+        table = str(tmp_path / f"t{n}")
+        assert current_ratings(spark, table).count() == 0
+        for i in [*order, order[0]]:
+            before = {f: f.stat().st_mtime_ns for f in tmp_path.glob(f"t{n}/*/*.parquet") if f.parent.name != f"batch=b{i}"}
+            upsert_ratings(spark.createDataFrame(splits[i], schema), table, f"b{i}")
+            # What other batches wrote stays as it is.
+            assert before.items() <= {f: f.stat().st_mtime_ns for f in tmp_path.glob(f"t{n}/*/*.parquet")}.items()
+        assert sorted(as_output_rows(current_ratings(spark, table))) == expected
 
 
 def as_output_rows(df):
