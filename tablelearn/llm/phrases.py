@@ -8,13 +8,14 @@ the candidates.  A second pass counts all candidates exactly.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,10 +29,11 @@ SUPPORT, LONGEST, LISTED = 100, 5, 2000
 #: Shards of small corpora; more of them lower the support within each and bring more candidates.
 SHARDS = 16
 #: Text of a shard in a large corpus.  A task that has more mines several shards, one after the other.
-SHARD_BYTES, SHARD_WORDS = 64_000_000, 12_000_000
+SHARD_BYTES, SHARD_WORDS = 64_000_000, 16_000_000
 #: Language of texts that have none.
 UNKNOWN = "und"
 
+_SHORT = 2  # words of the phrases that are mined first
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _TO_END = bytes.maketrans(_ENDS, b"." * len(_ENDS))
 _PART_BYTES = 8_000_000
@@ -65,21 +67,43 @@ def _parts(raw: bytes) -> Iterator[bytes]:
         start = end
 
 
+def _shard(lexicon: Lexicon, parts: list[tuple[str, np.ndarray, int]]) -> Shard:
+    texts, sizes = defaultdict(list), Counter()
+    for lang, words, size in parts:
+        texts[lang].append(words)
+        sizes[lang] += size
+    return Shard([*lexicon], {lang: np.concatenate(own) for lang, own in texts.items()}, sizes)
+
+
+def _renumbered(lexicon: Lexicon, parts: list[tuple[str, np.ndarray, int]]) -> tuple[Lexicon, list]:
+    """The parts with a lexicon of just their words."""
+    names, own, table = [*lexicon], Lexicon(), np.zeros(len(lexicon), np.int32)
+    for number in np.unique(np.concatenate([words for _, words, _ in parts])) if parts else ():
+        table[number] = own[names[number]]
+    return own, [(lang, table[words], size) for lang, words, size in parts]
+
+
 def shards(batches: Iterable[pa.RecordBatch], most_words: int) -> Iterator[Shard]:
-    """Reads the columns lang and text (as bytes) into shards of about ``most_words`` words at most."""
-    lexicon, texts, sizes, held = Lexicon(), defaultdict(list), defaultdict(int), 0
+    """Reads the columns lang and text (as bytes) into shards of about ``most_words`` words at most.
+
+    Of more text, half is passed on and half waits for what follows, so that no small rest is
+    left: in a small shard, every rare phrase reaches its share.
+    """
+    lexicon, parts, held = Lexicon(), [], 0
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
             for part in _parts(text.as_py()):
-                split = part.replace(b".", b" . ").split()
-                texts[lang].append(np.fromiter(map(lexicon.__getitem__, [*split, b"."]), np.int32, len(split) + 1))
-                sizes[lang] += len(part)
+                split = [*part.replace(b".", b" . ").split(), b"."]
+                parts.append((lang, np.fromiter(map(lexicon.__getitem__, split), np.int32, len(split)), len(part)))
                 held += len(split)
                 if held >= most_words:
-                    yield Shard([*lexicon], {k: np.concatenate(v) for k, v in texts.items()}, sizes)
-                    lexicon, texts, sizes, held = Lexicon(), defaultdict(list), defaultdict(int), 0
-    if texts:
-        yield Shard([*lexicon], {k: np.concatenate(v) for k, v in texts.items()}, sizes)
+                    ends = np.cumsum([len(words) for _, words, _ in parts])
+                    half = int(np.searchsorted(ends, held / 2)) + 1
+                    yield _shard(lexicon, parts[:half])
+                    held -= int(ends[half - 1])
+                    lexicon, parts = _renumbered(lexicon, parts[half:])
+    if parts:
+        yield _shard(lexicon, parts)
 
 
 def count_phrases(
@@ -122,19 +146,32 @@ def _word_hashes(words: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(blake2b(w, digest_size=8).digest() for w in words), np.uint64)
 
 
-def _local_candidates(shard: Shard, totals: dict[str, int], support: int, longest: int) -> Iterator[pa.RecordBatch]:
-    """Keys and counts of the phrases that reach the shard's share of the support.
+def _local_candidates(
+    shard: Shard, totals: dict[str, int], support: int, lengths: range, known: np.ndarray | None
+) -> Iterator[pa.RecordBatch]:
+    """Keys and counts of the phrases of some lengths that reach the shard's share of the support.
 
-    ``missed`` is how often a phrase can occur in the shard without being reported.  A row
-    without a key stands for the shard.
+    ``known`` sums up the candidates among shorter phrases, if there are any.  ``missed`` is how
+    often a phrase can occur in the shard without being reported.  A row without a key stands for
+    the shard.
     """
     hashes = _word_hashes(shard.words)
     for lang, words in shard.texts.items():
         least = -(-support * shard.sizes[lang] // totals[lang])
+
+        def keep(
+            length: int, places: np.ndarray, counts: np.ndarray, words: np.ndarray = words, least: int = least
+        ) -> np.ndarray:
+            kept = counts >= least
+            if length not in lengths:
+                kept[kept] = may_hold(known, _phrase_keys(hashes, words, places[kept], length))
+            return kept
+
         yield _rows(lang, key=pa.array([None], pa.int64()), n=[0], missed=[least - 1])
-        for length, places, counts in count_phrases(words, longest, lambda _length, _places, n, least=least: n >= least):
-            keys = _phrase_keys(hashes, words, places, length).view(np.int64)
-            yield _rows(lang, key=keys, n=counts, missed=np.full(len(keys), least - 1))
+        for length, places, counts in count_phrases(words, lengths[-1], keep):
+            if length in lengths:
+                keys = _phrase_keys(hashes, words, places, length).view(np.int64)
+                yield _rows(lang, key=keys, n=counts, missed=np.full(len(keys), least - 1))
 
 
 def _candidate_counts(shard: Shard, known: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
@@ -182,13 +219,22 @@ def frequent_phrases(
     # Tasks take several small files each: the smaller a shard, the more rare phrases reach its share.
     texts = texts.coalesce(max(SHARDS, sum(totals.values()) // SHARD_BYTES))
 
-    def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards(batches, shard_words):
-            yield from _local_candidates(shard, totals, support, longest)
-
-    mined = texts.mapInArrow(mine, "lang string, key long, n long, missed long")
-    mined = write_and_read(mined, f"{new_work_dir(spark, 'phrases')}/mined")
-    shared = spark.sparkContext.broadcast(summary(_candidates(mined, support)))
+    def mine(lengths: range, shorter: Broadcast | None) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known = shorter and shorter.value
+            for shard in shards(batches, shard_words):
+                yield from _local_candidates(shard, totals, support, lengths, known)
+
+        mined = texts.mapInArrow(run, "lang string, key long, n long, missed long")
+        return _candidates(write_and_read(mined, f"{work}/mined_{lengths[0]}"), support)
+
+    # Most rare phrases are long.  They are mined once it is known which pairs of words can be frequent.
+    work = new_work_dir(spark, "phrases")
+    candidates = write_and_read(mine(range(1, min(longest, _SHORT) + 1), None), f"{work}/short")
+    shared = spark.sparkContext.broadcast(summary(candidates))
+    if longest > _SHORT:
+        candidates = candidates.unionByName(mine(range(_SHORT + 1, longest + 1), shared))
+        shared = spark.sparkContext.broadcast(summary(candidates))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in shards(batches, shard_words):

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tablelearn.llm import phrases
@@ -74,6 +75,15 @@ def test_long_texts_are_cut_after_whole_pieces(monkeypatch):
     assert all(p.endswith(b".") for p in parts[:-1])
 
 
+def test_no_shard_is_small():
+    texts = [f"word{i} a, b{i % 7} c" for i in range(500)] + ["x " * 700]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en", "de"] * 250 + ["en"], "text": pa.array(texts, pa.binary())})
+    found = [*phrases.shards([batch, batch], 900)]
+    assert len(found) > 5 and all(400 < sum(map(len, s.texts.values())) <= 1700 for s in found)
+    spelled = [s.words[w] for s in found for own in s.texts.values() for w in own]
+    assert Counter(spelled) == Counter(w.encode() for t in texts * 2 for w in (t.replace(",", " .") + " .").split())
+
+
 def test_an_empty_table(spark):
     assert collocations(frequent_phrases(spark.createDataFrame([], "lang string, text string"))).count() == 0
 
