@@ -103,7 +103,9 @@ def shards(batches: Iterable[pa.RecordBatch], most_words: int) -> Iterator[Shard
                     held -= int(ends[half - 1])
                     lexicon, parts = _renumbered(lexicon, parts[half:])
     if parts:
-        yield _shard(lexicon, parts)
+        last = _shard(lexicon, parts)
+        del lexicon, parts  # the shard has what is needed of them
+        yield last
 
 
 def count_phrases(
@@ -127,11 +129,16 @@ def count_phrases(
         # Two kept phrases that overlap in all but one word make a longer one.
         places = np.flatnonzero((numbers[:-1] > 0) & (numbers[1:] > 0)).astype(np.int32)
         keys = numbers[places].astype(np.int64) << 32 | numbers[places + 1]
-        _, first, which, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
+        order = np.argsort(keys, kind="stable")
+        keys, places = keys[order], places[order]
+        del order
+        first = np.flatnonzero(np.diff(keys, prepend=-1))
+        counts = np.diff(first, append=len(keys))
+        del keys
         kept = keep(length, places[first], counts)
         yield length, places[first[kept]], counts[kept]
         numbers = np.zeros(len(words) + 1, np.int32)
-        numbers[places] = (np.cumsum(kept) * kept)[which]
+        numbers[places] = np.repeat((np.cumsum(kept) * kept).astype(np.int32), counts)
 
 
 def _phrase_keys(hashes: np.ndarray, words: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
