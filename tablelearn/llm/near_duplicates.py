@@ -2,10 +2,10 @@
 
 One-permutation sketches with densified bins are cut into bands; texts that agree in a band
 share a bucket.  Each text is first compared with its bucket's centre, the text nearest to the
-bucket's most common bins, which ties most copies to their original.  Then all pairs of a
-bucket that no links connect yet are compared, by their sketches first, so every pair of a
-bucket is either connected or compared.  Every pair that may be alike is confirmed on the full
-shingle sets, and the links are followed to connected components.
+bucket's most common bins, which ties most copies to their original.  Where that leaves texts
+of a bucket unconnected, they become centres of further stars, one after the other, until every
+pair of the bucket is either connected or compared.  Links are confirmed on the full shingle
+sets and followed to connected components.  No step returns more links than it was given texts.
 """
 
 from __future__ import annotations
@@ -31,13 +31,11 @@ BANDS, BAND_BINS = 24, 3
 #: Pairs with a smaller share of equal bins are not compared in full, if both sets have at least
 #: ``SURE_SIZE`` shingles.  A pair at the limit falls below it once in two million times.
 MIN_EQUAL_BINS, SURE_SIZE = 0.5, 300
-#: The same for smaller sets where many pairs are open.  A pair at the limit has a share of 0.75
-#: with a standard deviation of 0.063 at most, so it lies over six deviations above.
-MIN_EQUAL_BINS_SMALL = 1 / 3
 #: Texts, about, that a bucket's most common bins are taken from.
 PROFILED = 64
-#: Texts, about, on each side of a block of pairs; larger buckets make several blocks.
-BLOCK = 500
+#: Shingles, about, on each side of a block of pairs; larger buckets make several blocks.  Every
+#: text counts ``TEXT_COST`` more, as comparing many short ones takes time too.
+BLOCK, TEXT_COST = 300_000, 300
 
 SKETCH = "size long, digest binary, keys array<bigint>, bins binary"
 
@@ -81,23 +79,48 @@ def _common_bins(buckets: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-def _open_pairs(first: pd.Series, second: pd.Series, components: pd.Series, sizes: pd.Series, bins: pd.Series) -> pd.Series:
-    """Places of the pairs in each block that may be alike and lie in different components.
+def star_links(sets: list[np.ndarray], components: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[tuple[int, int]]:
+    """Links between texts of different components that join all that belong together.
 
-    ``first`` and ``second`` tell which side of the block a text is on, or both.
+    ``left`` and ``right`` are the places of the texts to compare with each other.  Each text on
+    the left is compared with all on the right that it isn't connected with yet, on the full
+    sets; one link for each component that it reaches is enough.
     """
-    out = []
-    for one, other, component, size, sketches in zip(first, second, components, sizes, bins, strict=True):
-        rows, (i, j) = _stacked(sketches), (np.flatnonzero(x) for x in (one, other))
-        small, large = np.minimum.outer(size[i], size[j]), np.maximum.outer(size[i], size[j])
-        equal = np.zeros(small.shape, np.uint8)
-        for left, right in zip(rows[i].T, rows[j].T, strict=True):
-            equal += left[:, None] == right
-        near = equal >= np.where(small < SURE_SIZE, MIN_EQUAL_BINS_SMALL, MIN_EQUAL_BINS) * rows.shape[1]
-        near &= (100 * small >= MIN_PERCENT * large) & (component[i][:, None] != component[j])
-        x, y = np.nonzero(near)
-        out.append([{"a": a, "b": b} for a, b in zip(i[x].tolist(), j[y].tolist(), strict=True)])
-    return pd.Series(out, dtype=object)
+    sizes, label = np.array([len(s) for s in sets]), np.unique(components, return_inverse=True)[1]
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, member, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times[member] > 1
+    owner, member = owner[shared], member[shared]
+    ends = np.searchsorted(owner, np.arange(len(sets) + 1))
+    of_right = np.isin(owner, right)
+    right_owner, right_member = owner[of_right], member[of_right]
+    marked, links = np.zeros(len(times), bool), []
+    for i in left:
+        if (label[right] == label[i]).all():
+            continue
+        own = member[ends[i] : ends[i + 1]]
+        marked[own] = True
+        common = np.bincount(right_owner[marked[right_member]], minlength=len(sets))[right]
+        marked[own] = False
+        alike = right[(100 * common >= MIN_PERCENT * (sizes[i] + sizes[right] - common)) & (label[right] != label[i])]
+        for other, first in zip(*np.unique(label[alike], return_index=True), strict=True):
+            links.append((int(i), int(alike[first])))
+            label[label == other] = label[i]
+    return links
+
+
+def _block_links(block: pd.DataFrame) -> pd.DataFrame:
+    """The links a, b that connect the texts of one block; its two sides are compared with each other."""
+    sets = [np.frombuffer(s, np.uint64) for s in block["shingles"]]
+    chunk = block["chunk"].to_numpy()
+    sides = sorted((np.flatnonzero(chunk == c) for c in (chunk.min(), chunk.max())), key=len)
+    nodes = block["node"].to_numpy()
+    links = star_links(sets, block["component"].to_numpy(), *sides)
+    return pd.DataFrame({"a": [nodes[i] for i, _ in links], "b": [nodes[j] for _, j in links]})
+
+
+def _packed_sets(texts: list[str]) -> pd.DataFrame:
+    return pd.DataFrame({"shingles": [s.tobytes() for s in shingle_sets(texts)]})
 
 
 def _alike(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -138,15 +161,15 @@ def _with_centres(members: DataFrame) -> DataFrame:
     return pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
 
 
-def _unconnected(members: DataFrame, components: DataFrame, path: str) -> DataFrame:
-    """All pairs a, b of a bucket that may be alike and that no links connect.
+def _further_links(members: DataFrame, components: DataFrame, docs: DataFrame, path: str) -> DataFrame:
+    """Links a, b between alike texts of a bucket that ``components`` doesn't connect yet.
 
     A bucket's largest component is not compared with itself.  It and the rest are dealt into
     chunks, and each pair of chunks is a block, so no task holds a large bucket.
     """
-    members = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    members = write_and_read(members, f"{path}/members")
-    sizes = members.groupBy("key", "component").agg(F.count("*").alias("n"))
+    members = members.select("key", "node", (F.col("size") + TEXT_COST).alias("cost")).join(components, "node", "left")
+    members = write_and_read(members.withColumn("component", F.coalesce("component", "node")), f"{path}/members")
+    sizes = members.groupBy("key", "component").agg(F.sum("cost").alias("n"))
     sizes = sizes.groupBy("key").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"))
     chunks = lambda n: F.ceil(n / BLOCK).cast("int")
     sizes = sizes.where("n > main.n").select(
@@ -158,19 +181,16 @@ def _unconnected(members: DataFrame, components: DataFrame, path: str) -> DataFr
     others = F.col("rest_chunks") + F.when(is_main, 0).otherwise(F.col("main_chunks"))
     dealt = members.join(sizes, "key").withColumn("chunk", chunk.cast("int")).select(
         "key", "chunk", F.explode(F.sequence(F.lit(0), (others - 1).cast("int"))).alias("other"),
-        "node", F.xxhash64("component").alias("component"), "size", "bins",
-    )
-    low, high = F.least("chunk", "other"), F.greatest("chunk", "other")
-    text = F.struct("node", (F.col("chunk") == low).alias("first"), (F.col("chunk") == high).alias("second"), "component", "size", "bins")
-    blocks = dealt.groupBy("key", low.alias("low"), high.alias("high")).agg(F.collect_list(text).alias("texts"))
-    places = F.pandas_udf(_open_pairs, "array<struct<a:int,b:int>>")(
-        *(F.col(f"texts.{c}") for c in ("first", "second", "component", "size", "bins"))
+        "node", F.xxhash64("component").alias("component"),
     )
-    found = blocks.select(F.col("texts.node").alias("nodes"), places.alias("places"))
-    found = found.select(F.explode(F.transform("places", lambda p: F.struct(
-        F.get("nodes", p["a"]).alias("a"), F.get("nodes", p["b"]).alias("b")
-    ))).alias("pair"))
-    return found.select(F.least("pair.a", "pair.b").alias("a"), F.greatest("pair.a", "pair.b").alias("b"))
+    dealt = write_and_read(dealt, f"{path}/dealt")
+    wanted = dealt.select(F.xxhash64("node").alias("key"))
+    texts = docs.where(F.col("text").isNotNull()).where(may_match(wanted, F.xxhash64("doc_id")))
+    sets = texts.select(F.col("doc_id").alias("node"), text_udf(_packed_sets, "shingles binary")("text")["shingles"].alias("shingles"))
+    low, high = F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high")
+    node = dict(docs.dtypes)["doc_id"]
+    links = dealt.join(sets, "node").groupBy("key", low, high).applyInPandas(_block_links, f"a {node}, b {node}")
+    return write_and_read(links.distinct(), f"{path}/links")
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -196,14 +216,19 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     same = same.join(classes.select(F.col("node").alias("b")), "b", "left_semi").select("a", "b")
 
     entries = nodes.select("node", F.explode("keys").alias("key"))
-    buckets = entries.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("members"))
-    buckets = write_and_read(buckets.where("members > 1"), f"{work}/buckets")
+    buckets = entries.groupBy("key").agg(
+        F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("members"),
+        F.bit_xor(F.xxhash64("node")).alias("same"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("same2"),
+    )
+    # Texts that are alike share many buckets; of those with the same members one is enough.
+    buckets = buckets.where("members > 1").groupBy("a", "b", "members", "same", "same2").agg(F.min("key").alias("key"))
+    buckets = write_and_read(buckets, f"{work}/buckets")
     crowded = entries.join(buckets.where("members > 2").select("key", "members"), "key")
     crowded = write_and_read(crowded.join(nodes.select("node", "size", "bins"), "node"), f"{work}/crowded")
     pairs = buckets.where("members = 2 and a <> b").select("a", "b").unionByName(_with_centres(crowded))
     links = _confirmed(pairs, nodes, docs, f"{work}/centres").unionByName(same)
     components = connected_components(links)
-    more = _confirmed(_unconnected(crowded, components, f"{work}/open"), nodes, docs, f"{work}/others")
+    more = _further_links(crowded, components, docs, f"{work}/others")
     components = connected_components(more.unionByName(components.select(F.col("component").alias("a"), F.col("node").alias("b"))))
 
     named = classes.join(components, "node", "left").select(
