@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import pairwise
 
 from tablelearn.llm.contamination import find_contained
 from tablelearn.llm.line_chunks import remove_repeated_chunks
@@ -123,6 +124,27 @@ def test_short_passages_go_completely_from_any_surroundings(spark):
     assert {r.doc_id: (r.text, r.lines_removed) for r in found} == wanted
 
 
+def test_removed_passages_remain_whole_somewhere(spark):
+    """Random runs of a few lines overlap each other in every way, within texts too."""
+    rng = random.Random(12)
+    pool = [prose(rng, 9, per_line=9) for _ in range(40)]
+    texts = {1: "own\nL\nM", 2: "K\nL\nM", 3: "K\nL"}
+    for i in range(10, 210):
+        runs = [pool[at : at + rng.randint(1, 7)] for at in (rng.randrange(40) for _ in range(rng.randint(1, 4)))]
+        texts[i] = "\n".join(line for run in runs for line in [*run, *[f"own {i} {rng.random()}"] * rng.randint(0, 1)])
+    found = {r.doc_id: r for r in remove_repeated_chunks(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    left = {i: (r.text or "").split("\n") for i, r in found.items()}
+    assert sum(r.lines_removed for r in found.values()) > 300
+    remaining = {pair for lines in left.values() for pair in pairwise(lines)}
+    assert {("K", "L"), ("L", "M")} <= remaining
+    for i, text in texts.items():
+        lines = text.split("\n")
+        for at, line in enumerate(lines):
+            if lines.count(line) == 1 and line not in left[i]:
+                # Its passage has two lines at least, so it remains beside one of its neighbours.
+                assert {*pairwise(lines[max(at - 1, 0) : at + 2])} & remaining, (i, line)
+
+
 def test_contained_items_equal_those_of_an_exact_search(spark):
     rng = random.Random(7)
     items = {i: prose(rng, rng.randint(12, 150), per_line=200) for i in range(30)} | {90: None, 91: "", 92: "three words only"}
