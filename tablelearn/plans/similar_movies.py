@@ -2,76 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelearn.operators.best_matches import BLOCK, best_matches
 from tablelearn.plans.recommender import TOP_K, fit_on_all_ratings
 from tablelearn.workspace import read_table, write_and_read
 
-#: Movies that every task compares its own with at a time.
-BLOCK = 20_000
 #: Factors have single precision, so similarities that agree to this many decimals are equal.
 DECIMALS = 6
-_ROWS = 500  # movies whose similarities to a block are held at once
-
-
-def _directions(factors: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(factors, axis=1, keepdims=True)
-    return np.divide(factors, lengths, out=np.zeros_like(factors), where=lengths > 0)
-
-
-def _nearest(own_ids: np.ndarray, own: np.ndarray, ids: np.ndarray, others: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """For each own movie its k most similar ones of a block, whose ids ascend: row, id and similarity."""
-    alike = np.clip(np.rint(own @ others.T * 10**DECIMALS), -(10**DECIMALS), 10**DECIMALS).astype(np.int64)
-    # One number orders by similarity and then by id; a movie itself comes last and is cut off.
-    order = alike * len(ids) - np.arange(len(ids))
-    itself = own_ids[:, None] == ids
-    order[itself] = -np.iinfo(np.int64).max
-    k = min(k, len(ids))
-    best = np.argpartition(-order, k - 1, axis=1)[:, :k]
-    row = np.repeat(np.arange(len(own_ids)), k)
-    best = best.ravel()
-    other = ~itself[row, best]
-    row, best = row[other], best[other]
-    return row, ids[best], alike[row, best] / 10**DECIMALS
 
 
 def most_similar(factors: DataFrame, work: str, k: int = TOP_K, block: int = BLOCK) -> DataFrame:
     """Returns movie_id, rank, similar_movie_id and similarity: the k movies of the closest direction.
 
     ``factors`` has movie_id, once each, and an array factors.  Similarity is the cosine, 0 for a
-    vector of zeros; ties go to the smaller id.  Movies are compared block by block: each task
-    gets one block at a time and keeps k rows per movie, so that not all pairs are written.
+    vector of zeros; ties go to the smaller id.  Movies are compared with ``block`` others at a time.
     """
-    spark = factors.sparkSession
-    factors = factors.select("movie_id", F.col("factors").cast("array<double>").alias("factors"))
-    blocks = max(1, -(-factors.count() // block))
-    part = F.pmod(F.xxhash64("movie_id"), F.lit(blocks))
-    schema = "movie_id long, similar_movie_id long, similarity double"
-    for i in range(blocks):
-        rows = sorted(factors.where(part == i).collect())
-        ids = np.array([r.movie_id for r in rows], np.int64)
-        shared = spark.sparkContext.broadcast((ids, _directions(np.array([r.factors for r in rows], ndmin=2))))
-
-        def compare(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            ids, others = shared.value
-            for batch in batches:
-                for start in range(0, batch.num_rows if len(ids) else 0, _ROWS):
-                    part = batch.slice(start, _ROWS)
-                    own_ids = part["movie_id"].to_numpy()
-                    own = _directions(np.array(part["factors"].to_pylist()))
-                    row, similar, alike = _nearest(own_ids, own, ids, others, k)
-                    yield pa.RecordBatch.from_pydict({"movie_id": own_ids[row], "similar_movie_id": similar, "similarity": alike})
-
-        factors.mapInArrow(compare, schema).write.parquet(f"{work}/near/block={i}")
-    near = spark.read.schema(schema).parquet(*(f"{work}/near/block={i}" for i in range(blocks)))
-    order = Window.partitionBy("movie_id").orderBy(F.desc("similarity"), "similar_movie_id")
-    ranked = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("movie_id", "rank", "similar_movie_id", "similarity")
+    values = F.col("factors").cast("array<double>")
+    length = F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x))
+    directions = factors.select("movie_id", values.alias("factors"), length.alias("length")).select(
+        F.col("movie_id").alias("id"),
+        F.col("movie_id").alias("key"),
+        F.transform("factors", lambda x: F.when(F.col("length") > 0, x / F.col("length")).otherwise(0.0)).alias("factors"),
+    )
+    itself = directions.select("id", "key")
+    found = best_matches(directions.drop("key"), directions, k, itself, DECIMALS, block)
+    found = write_and_read(found, f"{work}/similar")
+    return found.select(
+        F.col("id").alias("movie_id"), "rank", F.col("other_id").alias("similar_movie_id"), F.col("score").alias("similarity")
+    )
 
 
 def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
