@@ -128,16 +128,14 @@ def search_k(features: DataFrame, kind: str, ks=K_CANDIDATES, seed: int = SEED,
     fit_part = flagged.filter(~F.col("_valid")).select("image_id", "features")
     valid_part = flagged.filter(F.col("_valid")).select("image_id", "features")
     if scale:
-        fit_part, valid_part = (df.persist(StorageLevel.MEMORY_AND_DISK) for df in standardised(fit_part, valid_part))
+        # Not cached here: MLlib then keeps plain vectors, and needn't decode cached rows in each iteration.
+        fit_part, valid_part = (df.select("image_id", "features") for df in standardised(fit_part, valid_part))
     out = []
     for k in ks:
         model = clusterer(kind, k, seed=seed).fit(fit_part)
         score = silhouette(model.transform(valid_part))
         out.append(Candidate(k, actual_k(model), score))
         log.info("%s k=%d: actual k %d, validation silhouette %.4f", kind, k, out[-1].actual_k, score)
-    if scale:
-        fit_part.unpersist()
-        valid_part.unpersist()
     return out
 
 
@@ -207,16 +205,12 @@ def scaled_clusters(features: DataFrame, k: int) -> tuple[DataFrame, int]:
     Centroids are the members' mean grey levels, so they can be looked at like pictures.
     """
     (scaled,) = standardised(features)
-    scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = clusterer("bisecting", k).fit(scaled)
-        centroids = model.transform(scaled).groupBy(F.col("cluster").cast("int").alias("cluster")).agg(
-            F.count(F.lit(1)).alias("members"), vector_to_array(Summarizer.mean(F.col("raw"))).alias("centroid")
-        )
-        # At most k rows.
-        rows = centroids.collect()
-    finally:
-        scaled.unpersist()
+    model = clusterer("bisecting", k).fit(scaled)
+    centroids = model.transform(scaled).groupBy(F.col("cluster").cast("int").alias("cluster")).agg(
+        F.count(F.lit(1)).alias("members"), vector_to_array(Summarizer.mean(F.col("raw"))).alias("centroid")
+    )
+    # At most k rows.
+    rows = centroids.collect()
     return features.sparkSession.createDataFrame(rows, SCALED_SCHEMA), actual_k(model)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from tablelearn.operators import images as I
 from tablelearn.plans import digit_clustering as C
@@ -65,3 +66,21 @@ def test_no_components_without_variance(spark, rows):
     points = I.with_features(spark.createDataFrame(rows, "image_id long, pixels array<double>"))
     found = P.principal_components(points)
     assert found.table.count() == found.coordinates.count() == found.kept == 0
+
+
+def test_scaled_pictures_are_not_cached_before_a_fit(spark, monkeypatch):
+    # MLlib keeps plain vectors for its iterations only of a table that isn't cached already.
+    levels, clusterer = [], C.clusterer
+
+    def watched(*args, **settings):
+        estimator = clusterer(*args, **settings)
+        fit = estimator.fit
+        estimator.fit = lambda table: levels.append(table.storageLevel) or fit(table)
+        return estimator
+
+    monkeypatch.setattr(C, "clusterer", watched)
+    rows = [(i, Vectors.dense([i % 2 * 9.0, i % 3])) for i in range(40)]
+    features = spark.createDataFrame(rows, ["image_id", "features"])
+    C.search_k(features, "bisecting", ks=(2,), scale=True)
+    C.scaled_clusters(features, 2)
+    assert len(levels) == 2 and not any(level.useMemory for level in levels)
