@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.feature import StandardScaler
+from pyspark.ml.feature import StandardScaler, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +51,11 @@ def clustering_input(spark: SparkSession, data_dir: str) -> ClusteringInput:
     """
     raw = read_table(spark, data_dir, "digit_pixels")
     packed = I.pack_pixels(raw)
-    kept = I.with_features(packed.filter(I.null_pixels("pixels") == 0)).select("image_id", "features")
+    kept = I.with_features(packed.filter(I.null_pixels("pixels") == 0), name="plain").select("image_id", "plain")
+    # The assembler keeps a vector of mostly zeros as its other values, which is smaller and faster to compare.
+    # It must be told the length, as there may be no picture to take it from.
+    sized = VectorSizeHint(inputCol="plain", size=I.PIXELS, handleInvalid="optimistic").transform(kept)
+    kept = VectorAssembler(inputCols=["plain"], outputCol="features").transform(sized).select("image_id", "features")
     rows = raw.count()
     kept = dealt_by_key(kept, "image_id", fit_partitions(rows))
     kept = kept.persist(StorageLevel.MEMORY_AND_DISK)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import SparseVector, Vectors
+from pyspark.sql import functions as F
 
 from tablelearn.operators import images as I
 from tablelearn.plans import digit_clustering as C
@@ -35,6 +36,20 @@ def test_scaled_clusters_cover_all_pictures_in_grey_levels(spark, sf001):
     assert report.actual_k == len(rows)
 
 
+def test_pictures_are_kept_without_their_zeros(spark, sf0001):
+    data = C.clustering_input(spark, sf0001)
+    rows = data.features.orderBy("image_id").collect()
+    data.features.unpersist()
+    assert sum(isinstance(r.features, SparseVector) for r in rows) > 0.9 * len(rows)
+    assert (sorted(r.features.toArray().tolist() for r in rows)) == sorted(pictures(sf0001, spark).tolist())
+
+
+def test_no_complete_picture_gives_no_clusters(spark, tmp_path):
+    columns = [F.lit(None if i == 5 else i % 256).cast("int").alias(c) for i, c in enumerate(I.pixel_columns())]
+    spark.range(3).select(F.col("id").alias("image_id"), *columns).write.parquet(f"{tmp_path}/digit_pixels.parquet")
+    assert C.digit_kmeans_assign(spark, str(tmp_path)).collect() == []
+
+
 def test_scaling_makes_faint_pixels_count(spark):
     # Made-up points: the groups differ only in the faint second value; the first is loud noise.
     rng = np.random.default_rng(1)
