@@ -21,6 +21,10 @@ from tablelearn.functions.ratings import (
     utc_day,
     utc_month,
 )
+from tablelearn.workspace import parts_for
+
+#: Ratings, about, that one task groups where most groups have one rating.
+RATINGS_PER_PART = 500_000
 
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:
@@ -194,7 +198,6 @@ def genre_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     per_movie = valid.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")
     )
-    movie_users = valid.select("movie_id", "user_id").distinct()
     catalogue = membership.groupBy("genre").agg(F.count(F.lit(1)).alias("movies"))
     rated = (
         membership.join(per_movie, "movie_id")
@@ -206,7 +209,7 @@ def genre_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         )
     )
     users = (
-        membership.join(movie_users, "movie_id")
+        user_genre_months(ratings, movies)
         .select("genre", "user_id")
         .distinct()
         .groupBy("genre")
@@ -226,20 +229,33 @@ def genre_stats(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def genre_monthly(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per exact genre and UTC month of rating: ratings, distinct raters and mean."""
-    per_movie_user = (
-        valid_ratings(ratings)
-        .groupBy("movie_id", utc_month("rated_epoch").alias("month"), "user_id")
+def user_genre_months(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per user, UTC month and exact genre: ``n`` valid ratings and their ``total``.
+
+    Nearly every rating makes groups of its own, so grouping before the shuffle would only fill
+    memory.  Ratings are dealt by user and month instead, into more parts the more there are; a
+    month also splits a user who gave a large share of them.
+    """
+    parts = parts_for(ratings, RATINGS_PER_PART)
+    rated = valid_ratings(ratings).join(movies.select("movie_id", genre_set("genres").alias("genres")), "movie_id")
+    dealt = rated.select("user_id", utc_month("rated_epoch").alias("month"), "rating", "genres").repartition(
+        parts, "user_id", "month"
+    )
+    return (
+        dealt.select("user_id", "month", "rating", F.explode("genres").alias("genre"))
+        .groupBy("user_id", "month", "genre")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
     )
+
+
+def genre_monthly(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per exact genre and UTC month of rating: ratings, distinct raters and mean."""
     return (
-        movie_genres(movies)
-        .join(per_movie_user, "movie_id")
+        user_genre_months(ratings, movies)
         .groupBy("genre", "month")
         .agg(
             F.sum("n").alias("ratings"),
-            F.countDistinct("user_id").alias("distinct_users"),
+            F.count("user_id").alias("distinct_users"),
             (F.sum("total") / F.sum("n")).alias("average_rating"),
         )
     )
@@ -268,14 +284,8 @@ def movie_monthly(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def user_genre_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user and exact genre: valid ratings given to the genre's movies and their mean."""
-    per_movie_user = (
-        valid_ratings(ratings)
-        .groupBy("movie_id", "user_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
-    )
     return (
-        movie_genres(movies)
-        .join(per_movie_user, "movie_id")
+        user_genre_months(ratings, movies)
         .groupBy("user_id", "genre")
         .agg(F.sum("n").alias("ratings"), (F.sum("total") / F.sum("n")).alias("average_rating"))
     )

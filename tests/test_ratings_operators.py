@@ -36,6 +36,17 @@ def test_top_titles_merge_shared_titles(tiny):
     assert got == [("Alpha", 3, 3.5), ("Beta", 3, 3.0), ("Gamma", 1, 5.0)]
 
 
+def test_more_ratings_are_grouped_in_more_parts(tiny, monkeypatch):
+    ratings, items = tiny
+    monkeypatch.setattr(R, "RATINGS_PER_PART", 1)
+    found = R.user_genre_months(ratings.unionByName(ratings), items)
+    assert found.rdd.getNumPartitions() == 16
+    assert {(r.user_id, r.genre): (r.n, r.total) for r in found.collect()} == {
+        (10, "Action"): (2, 8.0), (10, "Drama"): (4, 14.0), (11, "Action"): (2, 10.0), (11, "Drama"): (4, 16.0),
+        (12, "Drama"): (2, 6.0), (12, "Comedy"): (2, 3.0), (12, "Live-Action"): (2, 10.0),
+    }
+
+
 def test_genre_counts(tiny):
     _, items = tiny
     got = {r.genre: r.occurrences for r in R.genre_counts(items).collect()}
