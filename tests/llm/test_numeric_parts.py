@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 
 from tablelearn.llm.chains import marginals
 from tablelearn.llm.components import connected_components
+from tablelearn.llm.near_duplicates import _sketch
 from tablelearn.llm.shingles import one_permutation_sketches, shingle_sets
+from tablelearn.llm.text_udfs import batched
 from tablelearn.llm.word_arrays import split_words
 
 
@@ -93,3 +97,14 @@ def test_words_are_runs_of_letters():
     assert words.per_text.tolist() == [3, 0, 0, 1, 2]
     spelled = ["".join(map(chr, words.letters[s : s + n])) for s, n in zip(words.starts, words.lengths, strict=True)]
     assert spelled == ["ab", "cd", "é", "x", "ça", "va"]
+
+
+def test_sketches_of_many_texts_take_little_memory():
+    # Made-up texts, two million characters in all.
+    column = pd.Series([" ".join(f"word{i * j % 977}" for i in range(300)) for j in range(1, 901)])
+    tracemalloc.start()
+    for texts in batched(column):
+        _sketch(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30e6
