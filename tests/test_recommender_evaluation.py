@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -108,3 +109,12 @@ def test_each_year_is_predicted_from_earlier_ones(spark, tmp_path):
     assert found[1].mean_rmse == pytest.approx(np.sqrt(np.mean(np.square(errors))))
     assert found[1].rmse < found[1].mean_rmse
     assert V.yearly_backtest(spark, REC.encode(spark, table.limit(0), str(tmp_path / "none"))).count() == 0
+
+
+def test_every_fit_follows_a_release_of_earlier_steps(monkeypatch):
+    steps = []
+    monkeypatch.setattr(REC, "release_finished_steps", lambda spark: steps.append("release"))
+    monkeypatch.setattr(REC, "als", lambda *args, **settings: SimpleNamespace(fit=lambda ratings: steps.append("fit")))
+    for _ in range(2):
+        REC.fit_als(SimpleNamespace(sparkSession=None))
+    assert steps == ["release", "fit"] * 2
