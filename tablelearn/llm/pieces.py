@@ -105,8 +105,9 @@ class Coder:
         self.automaton = Automaton({*self.scores, *chain.from_iterable(self.scores)})
         # Texts are cut where no piece can reach across: before blanks that follow other characters.
         crossing = any(re.search(f"[^{BLANK}]{BLANK}", p) for p in self.scores)
-        self.units = re.compile(".+" if crossing else f"{BLANK}*[^{BLANK}]+|{BLANK}+", re.DOTALL)
+        self.units = re.compile(".+" if crossing else " *[^ ]+| +", re.DOTALL)
         self.cache: dict[str, bytes] = {}  # ids as 32-bit integers
+        self.older: dict[str, bytes] = {}
         self.edges, self.apart = functools.cache(self._edges), functools.cache(self._apart)
 
     def _edges(self, piece: str) -> tuple[list[tuple[str, float]], list[tuple[str, float]]]:
@@ -145,7 +146,7 @@ class Coder:
         For every place in a unit, the lists hold the automaton's state, the last piece of the
         best encoding up to there and its score.
         """
-        follow, ending, ids = self.automaton.follow, self.automaton.ending, self.ids
+        extend, ids = self._extend_merged if self.merged else self._extend_by_score, self.ids
         states, last, totals, before = [0], [""], [0.0], ""
         for unit in units:
             same = 0
@@ -154,13 +155,7 @@ class Coder:
                     break
                 same += 1
             del states[same + 1 :], last[same + 1 :], totals[same + 1 :]
-            for end in range(same + 1, len(unit) + 1):
-                state = follow(states[-1], unit[end - 1])
-                best = self._best_last(ending[state], last, totals, end)
-                states.append(state)
-                last.append(best or unit[end - 1])  # a character that no piece holds stands alone
-                if not best:
-                    totals.append(totals[-1] + _UNKNOWN)
+            extend(unit[same:].replace(BLANK, _WRITTEN_BLANK).replace(" ", BLANK), states, last, totals)
             found, i = [], len(unit)
             while i:
                 piece = last[i]
@@ -170,20 +165,38 @@ class Coder:
             self.cache[unit] = b"".join(found)
             before = unit
 
-    def _best_last(self, pieces: tuple[str, ...], last: list[str], totals: list[float], end: int) -> str:
-        """The best of the pieces that end at a place, whose score joins ``totals``; empty for none."""
-        if self.merged:
-            # Only one piece can come last, so the first that fits is the best.
-            for piece in pieces:
-                previous = last[end - len(piece)]
-                if not previous or self.apart(previous, piece):
-                    totals.append(0.0)
-                    return piece
-            return ""
-        options = [(totals[end - len(p)] + self.scores.get(p, _UNKNOWN), p) for p in pieces]
-        if options:
-            totals.append(max(options)[0])
-        return max(options)[1] if options else ""
+    def _extend_merged(self, characters: str, states: list[int], last: list[str], totals: list[float]) -> None:
+        """Adds the places after each of the characters to the lists; scores of encodings play no part.
+
+        Only one piece can come last, so the first that fits is the best.  This loop takes most of the
+        time of encoding, so it calls nothing that it can do itself.
+        """
+        following, shorter, ending, apart = self.automaton.following, self.automaton.shorter, self.automaton.ending, self.apart
+        state, end = states[-1], len(last)
+        for character in characters:
+            child = following[state].get(character)
+            while child is None and state:
+                state = shorter[state]
+                child = following[state].get(character)
+            state = child or 0
+            for piece in ending[state]:
+                start = end - len(piece)
+                if not start or apart(last[start], piece):
+                    break
+            else:
+                piece = character  # a character that no piece holds stands alone
+            states.append(state)
+            last.append(piece)
+            end += 1
+
+    def _extend_by_score(self, characters: str, states: list[int], last: list[str], totals: list[float]) -> None:
+        """Adds the places after each of the characters to the lists, by the best total of scores."""
+        for end, character in enumerate(characters, len(last)):
+            states.append(self.automaton.follow(states[-1], character))
+            options = [(totals[end - len(p)] + self.scores.get(p, _UNKNOWN), p) for p in self.automaton.ending[states[-1]]]
+            total, piece = max(options, default=(totals[-1] + _UNKNOWN, character))
+            totals.append(total)
+            last.append(piece)
 
     def _byte_ids(self, character: str) -> bytes:
         raw = BLANK if character == _WRITTEN_BLANK else character
@@ -191,13 +204,16 @@ class Coder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text; none for an empty one."""
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
+        if len(self.cache) > CACHED_WORDS // 2:
+            # Words that are met again come back from the older half; most others never return.
+            self.cache, self.older = {}, self.cache
         if self.apart.cache_info().currsize > CACHED_WORDS:
             self.apart.cache_clear()
-        marked = (BLANK + t.replace(BLANK, _WRITTEN_BLANK).replace(" ", BLANK) if t else "" for t in texts)
-        units = [self.units.findall(t) for t in marked]
-        self._encode_units(sorted({u for own in units for u in own if u not in self.cache}))
+        units = [self.units.findall(" " + t) if t else [] for t in texts]
+        new = {u for own in units for u in own if u not in self.cache}
+        known = new & self.older.keys()
+        self.cache.update((u, self.older[u]) for u in known)
+        self._encode_units(sorted(new - known))
         return [np.frombuffer(b"".join(map(self.cache.__getitem__, own)), np.int32) for own in units]
 
     def decode(self, ids: np.ndarray) -> str:

@@ -57,3 +57,14 @@ def test_documents_survive_the_round_trip(spark, path):
         else:
             assert r.restored and r.n_pieces == len(r.piece_ids)
     assert encode_documents(docs.limit(0), read_vocabulary(path)).count() == 0
+
+
+def test_recurring_words_are_encoded_once(path, monkeypatch):
+    monkeypatch.setattr("tablelearn.llm.pieces.CACHED_WORDS", 400)
+    coder, encoded = Coder(read_vocabulary(path)), []
+    encode_units = coder._encode_units
+    monkeypatch.setattr(coder, "_encode_units", lambda units: (encoded.extend(units), encode_units(units)))
+    for i in range(20):  # made-up texts: new words outnumber the two that each text has
+        coder.encode(["every time " + " ".join(f"w{i}x{j}" for j in range(100))])
+    assert encoded.count(" every") == encoded.count(" time") == 1
+    assert len(coder.cache) + len(coder.older) <= 2 * 400
