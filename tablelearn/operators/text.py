@@ -137,8 +137,9 @@ def idf_weights(training_counts: DataFrame, n_docs: int, min_doc_freq: int = 5)
 
 def term_line_counts(filtered: DataFrame) -> DataFrame:
     """Per category and term (empty token excluded): lines holding it and its occurrences."""
+    # A plain explode would have Spark make all tokens once more, to leave out lines without any.
     per_line = (
-        filtered.select("line_id", "category", F.explode("filtered").alias("term"))
+        filtered.select("line_id", "category", F.explode_outer("filtered").alias("term"))
         .filter(F.col("term") != "")
         .groupBy("line_id", "category", "term")
         .agg(F.count(F.lit(1)).alias("n"))

@@ -14,7 +14,10 @@ from tablelearn.functions.text import is_blank
 from tablelearn.operators import text as T
 from tablelearn.operators.sampling import seeded_order
 from tablelearn.sources.files import read_message_files
-from tablelearn.workspace import new_work_dir, read_table, spread, write_and_read
+from tablelearn.workspace import new_work_dir, parts_for, read_table, spread, write_and_read
+
+#: Lines, about, whose terms one task counts.
+LINES_PER_PART = 100_000
 
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +156,14 @@ def message_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per class and term: training lines holding the term and its total occurrences."""
-    docs = filtered_corpus(spark, data_dir).filter(~F.col("is_test"))
+    """Per class and term: training lines holding the term and its total occurrences.
+
+    Nearly every term of a line is a group of its own before lines are counted, so lines are
+    dealt into more parts the more there are.
+    """
+    lines = corpus(spark, data_dir).filter(~F.col("is_test"))
+    dealt = lines.repartition(parts_for(lines, LINES_PER_PART), "line_id")
+    docs = T.filter_tokens(dealt, stop_list(spark, data_dir))
     return T.term_line_counts(docs).select("category", "term", "lines", "occurrences")
 
 

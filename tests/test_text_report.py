@@ -102,3 +102,20 @@ def test_approx_terms_within_bounds(spark, sf001):
     for r in exact:
         est = approx[(r.category, r.side)]
         assert abs(est - r.n) <= max(0.05 * r.n, 2 if r.n < 40 else 0)
+
+
+def test_terms_of_more_lines_are_counted_in_more_parts(spark, tmp_path, monkeypatch):
+    # Messages made up for this test.
+    lines = [(i, "spam_training.txt", f"the prize prize {i}") for i in range(20)] + [(20, "spam_testing.txt", "prize")]
+    spark.createDataFrame(lines, "line_id long, source_file string, value string").write.parquet(f"{tmp_path}/sms_lines.parquet")
+    spark.createDataFrame([("the",)], "word string").write.parquet(f"{tmp_path}/stop_words.parquet")
+    asked = []
+    monkeypatch.setattr(Q, "parts_for", lambda df, n: asked.append((df.count(), n)) or 20)
+    found = Q.term_document_frequency(spark, str(tmp_path))
+    assert asked == [(20, Q.LINES_PER_PART)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(line_id" in plan and ", 20), REPARTITION_BY_NUM" in plan
+    # Tokens are made after lines are dealt out, and only there.
+    assert plan.count("regexp_replace") == 1
+    rows = {(r.category, r.term): (r.lines, r.occurrences) for r in found.collect()}
+    assert rows == {("spam", "prize"): (20, 40)} | {("spam", str(i)): (1, 1) for i in range(20)}
