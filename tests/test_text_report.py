@@ -119,3 +119,9 @@ def test_terms_of_more_lines_are_counted_in_more_parts(spark, tmp_path, monkeypa
     assert plan.count("regexp_replace") == 1
     rows = {(r.category, r.term): (r.lines, r.occurrences) for r in found.collect()}
     assert rows == {("spam", "prize"): (20, 40)} | {("spam", str(i)): (1, 1) for i in range(20)}
+
+
+def test_top_terms_come_from_lines_counted_in_parts(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(Q, "parts_for", lambda df, n: 20)
+    plan = Q.top_terms_per_class(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(line_id" in plan and ", 20), REPARTITION_BY_NUM" in plan
